@@ -91,7 +91,7 @@ def host_metric_rollup(samples: DataFrame, width: _dt.timedelta = _dt.timedelta(
         "hostname",
         "metric",
         metrics.render_labels(F.col("labels")).alias("labels"),
-        bucket_start(F.col("ts"), width_s).alias("bucket_start"),
+        F.window("ts", f"{width_s} seconds").start.alias("bucket_start"),
     ).agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("value").alias("min_value"),
