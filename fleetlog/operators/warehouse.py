@@ -201,7 +201,13 @@ class Warehouse:
     def overwrite_days(self, table: str, rows: DataFrame) -> None:
         """Replace exactly the days present in ``rows`` (dynamic partition overwrite), by position."""
         cols = self.spark.table(table).columns
-        rows.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.select(*cols).write.insertInto(table, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
 
     def append_rows(self, table: str, rows: DataFrame) -> None:
         cols = self.spark.table(table).columns
