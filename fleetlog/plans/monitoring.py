@@ -173,3 +173,134 @@ def upper_filter_count(spark: SparkSession, root: str, observation: Observation
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("kept"))
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the default
+# parameters above; tests compare the jobs with it.
+
+LEVEL_COUNTS_SQL = """
+SELECT dt, program,
+  CAST(count_if(coalesce(severity BETWEEN 0 AND 3, false)) AS BIGINT) AS error_count,
+  CAST(count_if(coalesce(severity = 4, false)) AS BIGINT) AS warn_count,
+  CAST(count_if(coalesce(severity BETWEEN 5 AND 6, false)) AS BIGINT) AS info_count,
+  CAST(count_if(coalesce(severity = 7, false)) AS BIGINT) AS debug_count,
+  CAST(count_if(severity IS NULL OR severity < 0 OR severity > 7) AS BIGINT) AS unknown_count,
+  CAST(count(*) AS BIGINT) AS total
+FROM analytics_logs GROUP BY dt, program
+"""
+
+SERVICE_GAUGES_SQL = """
+SELECT ts, hostname, replace(service, '-', '_') || '_up' AS metric,
+       CASE WHEN state = 'active' THEN 1 ELSE 0 END AS value
+FROM service_checks
+"""
+
+LATEST_SERVICE_STATUS_SQL = """
+WITH v AS (SELECT hostname, service, ts, CASE WHEN state = 'active' THEN 1 ELSE 0 END AS value FROM service_checks),
+     last AS (SELECT hostname, service, max(ts) AS ts FROM v GROUP BY hostname, service)
+SELECT l.hostname, l.service, l.ts, replace(l.service, '-', '_') || '_up' AS metric, min(v.value) AS value
+FROM last l JOIN v ON v.hostname = l.hostname AND v.service = l.service AND v.ts = l.ts
+GROUP BY l.hostname, l.service, l.ts
+"""
+
+SERVICE_AVAILABILITY_SQL = """
+SELECT hostname, service, strftime(timezone('UTC', ts) + INTERVAL 9 HOUR, '%Y%m%d') AS day,
+       CAST(count(*) AS BIGINT) AS checks,
+       CAST(count_if(coalesce(state = 'active', false)) AS BIGINT) AS active_checks,
+       count_if(coalesce(state = 'active', false)) / count(*) AS availability
+FROM service_checks GROUP BY ALL
+"""
+
+SERVICE_STATE_CHANGES_SQL = """
+WITH o AS (
+  SELECT hostname, service, ts, state,
+         lag(state) OVER w AS from_state, row_number() OVER w AS rn
+  FROM service_checks
+  WINDOW w AS (PARTITION BY hostname, service ORDER BY ts, state ASC NULLS FIRST)
+)
+SELECT hostname, service, ts, from_state, state AS to_state FROM o
+WHERE rn > 1 AND from_state IS DISTINCT FROM state
+"""
+
+FREQUENT_MESSAGES_SQL = """
+WITH c AS (SELECT log_type, message, CAST(count(*) AS BIGINT) AS occurrences FROM raw_logs
+           WHERE message IS NOT NULL GROUP BY log_type, message),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY log_type ORDER BY occurrences DESC, message COLLATE "C") AS INTEGER) AS rank FROM c)
+SELECT log_type, rank, message, occurrences FROM r WHERE rank <= 20
+"""
+
+HOST_DAILY_VOLUME_SQL = """
+SELECT hostname, log_type, dt, CAST(count(*) AS BIGINT) AS rows FROM raw_logs GROUP BY hostname, log_type, dt
+"""
+
+TOP_PROGRAMS_BY_ERRORS_SQL = """
+WITH c AS (SELECT dt, program, CAST(count(*) AS BIGINT) AS error_count FROM analytics_logs
+           WHERE severity BETWEEN 0 AND 3 AND program IS NOT NULL GROUP BY dt, program),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY dt ORDER BY error_count DESC, program COLLATE "C") AS INTEGER) AS rank FROM c)
+SELECT dt, rank, program, error_count FROM r WHERE rank <= 5
+"""
+
+SSH_FAILED_LOGINS_SQL = """
+WITH m AS (
+  SELECT dt,
+    regexp_extract(message, '^Failed password for (invalid user )?([^ ]+) from ([^ ]+) port [0-9]+', 3) AS source_address,
+    regexp_extract(message, '^Failed password for (invalid user )?([^ ]+) from ([^ ]+) port [0-9]+', 2) AS usr,
+    regexp_extract(message, '^Failed password for (invalid user )?([^ ]+) from ([^ ]+) port [0-9]+', 1) <> '' AS invalid
+  FROM raw_logs
+  WHERE log_type = 'auth' AND program = 'sshd'
+    AND regexp_matches(message, '^Failed password for (invalid user )?([^ ]+) from ([^ ]+) port [0-9]+')
+)
+SELECT dt, source_address, CAST(count(*) AS BIGINT) AS failures, CAST(count(DISTINCT usr) AS BIGINT) AS distinct_users,
+       CAST(count_if(invalid) AS BIGINT) AS invalid_user_failures
+FROM m GROUP BY dt, source_address
+"""
+
+LOST_ROWS_BY_HOUR_SQL = """
+WITH l AS (
+  SELECT log_type, substr("timestamp", 1, 13) AS hour, 0 AS layer FROM staging
+  WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg') AND length("timestamp") >= 13
+  UNION ALL
+  SELECT log_type, substr("timestamp", 1, 13), 1 FROM raw_logs
+  WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg') AND length("timestamp") >= 13
+), c AS (
+  SELECT log_type, hour, CAST(count_if(layer = 0) AS BIGINT) AS stage_count, CAST(count_if(layer = 1) AS BIGINT) AS raw_count
+  FROM l GROUP BY log_type, hour
+)
+SELECT log_type, hour, stage_count, raw_count, stage_count - raw_count AS missing FROM c WHERE stage_count <> raw_count
+"""
+
+RESEND_REPORT_SQL = """
+SELECT topic, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_values,
+       CAST(count(*) - count(DISTINCT value) - max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS resent
+FROM topic_records GROUP BY topic
+"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+     n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+
+UPPER_FILTER_COUNT_SQL = """
+SELECT upper(program) AS value FROM raw_logs WHERE program IS NOT NULL AND length(upper(program)) > 5
+"""
+
+DPKG_PACKAGE_STATE_SQL = """
+WITH s AS (
+  SELECT hostname,
+    regexp_extract(message, '^status ([^ ]+) ([^ ]*):([^ :]*) ([^ ]+)$', 2) AS package,
+    regexp_extract(message, '^status ([^ ]+) ([^ ]*):([^ :]*) ([^ ]+)$', 3) AS arch,
+    regexp_extract(message, '^status ([^ ]+) ([^ ]*):([^ :]*) ([^ ]+)$', 1) AS state,
+    regexp_extract(message, '^status ([^ ]+) ([^ ]*):([^ :]*) ([^ ]+)$', 4) AS version,
+    event_timestamp
+  FROM raw_logs WHERE log_type = 'dpkg' AND regexp_full_match(message, 'status ([^ ]+) ([^ ]*):([^ :]*) ([^ ]+)')
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY hostname, package, arch
+                               ORDER BY event_timestamp DESC, state COLLATE "C" DESC, version COLLATE "C" DESC) AS rn FROM s
+)
+SELECT hostname, package, arch, state, version, event_timestamp FROM r WHERE rn = 1
+"""
+

@@ -41,3 +41,13 @@ def decode_priority(spark: SparkSession, root: str) -> DataFrame:
 def derive_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Event instant, business-zone wall time and day of RFC 5424 lines."""
     return N.derive_event_time(_records(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names); tests compare the
+# job with it.
+
+CONSUME_TOPICS_SQL = """
+SELECT topic, "partition", "offset", regexp_extract(topic, '^system_(.+)_log$', 1) AS log_type, value
+FROM topic_records
+WHERE topic IN ('system_syslog_log', 'system_auth_log', 'system_kern_log', 'system_dmesg_log', 'system_dpkg_log')
+"""

@@ -69,3 +69,85 @@ def find_missing_results(
 def read_counts(spark: SparkSession, root: str, dt: str = D.RESULTS_DAY) -> DataFrame:
     """One day's stored validation counts."""
     return R.read_counts(read_table(spark, root, "validation_counts"), dt)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the default
+# parameters above; tests compare the jobs with it.
+
+RECONCILE_ALL_DAYS_SQL = """
+WITH layers AS (
+  SELECT log_type AS table_name, replace(substr("timestamp", 1, 10), '-', '') AS dt, 0 AS layer
+  FROM staging
+  WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg')
+    AND regexp_full_match(substr("timestamp", 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  UNION ALL SELECT log_type, dt, 1 FROM raw_logs WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg')
+  UNION ALL SELECT log_type, dt, 2 FROM analytics_logs WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg')
+)
+SELECT table_name, dt,
+       CAST(count_if(layer = 0) AS BIGINT) AS stage_count,
+       CAST(count_if(layer = 1) AS BIGINT) AS raw_count,
+       CAST(count_if(layer = 2) AS BIGINT) AS analysis_count,
+       count_if(layer = 0) = count_if(layer = 1) AND count_if(layer = 1) = count_if(layer = 2) AS matched
+FROM layers GROUP BY table_name, dt
+"""
+
+RECONCILE_COUNTS_SQL = """
+WITH keys AS (
+  SELECT t AS table_name, d AS dt
+  FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t),
+       (VALUES ('20260420'), ('20260421'), ('20260429'), ('20260430')) dd(d)
+)
+SELECT k.table_name, k.dt,
+  (SELECT CAST(count(*) AS BIGINT) FROM staging s WHERE s.log_type = k.table_name
+     AND substr(s."timestamp", 1, 10) = substr(k.dt, 1, 4) || '-' || substr(k.dt, 5, 2) || '-' || substr(k.dt, 7, 2)) AS stage_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM raw_logs r WHERE r.log_type = k.table_name AND r.dt = k.dt) AS raw_count,
+  (SELECT CAST(count(*) AS BIGINT) FROM analytics_logs a WHERE a.log_type = k.table_name AND a.dt = k.dt) AS analysis_count
+FROM keys k
+"""
+
+FILTER_STAGING_DAY_SQL = """
+SELECT log_type, "timestamp" FROM staging
+WHERE log_type = 'auth' AND substr("timestamp", 1, 10) = '2026-04-21'
+"""
+
+COUNT_STAGING_SQL = """
+SELECT t AS log_type,
+  (SELECT CAST(count(*) AS BIGINT) FROM staging s WHERE s.log_type = t AND substr(s."timestamp", 1, 10) = '2026-04-21') AS stage_count
+FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t)
+"""
+
+COUNT_RAW_SQL = """
+SELECT t AS table_name,
+  (SELECT CAST(count(*) AS BIGINT) FROM raw_logs r WHERE r.log_type = t AND r.dt = '20260421') AS raw_count
+FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t)
+"""
+
+COUNT_ANALYTICS_SQL = """
+SELECT t AS table_name,
+  (SELECT CAST(count(*) AS BIGINT) FROM analytics_logs a WHERE a.log_type = t AND a.dt = '20260421') AS analysis_count
+FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t)
+"""
+
+RECONCILE_VERDICT_SQL = """
+WITH s AS (SELECT CAST(count(*) AS BIGINT) AS c FROM staging WHERE log_type = 'auth' AND substr("timestamp", 1, 10) = '2026-04-21'),
+     r AS (SELECT CAST(count(*) AS BIGINT) AS c FROM raw_logs WHERE log_type = 'auth' AND dt = '20260421'),
+     a AS (SELECT CAST(count(*) AS BIGINT) AS c FROM analytics_logs WHERE log_type = 'auth' AND dt = '20260421')
+SELECT 'auth' AS table_name, '20260421' AS dt, s.c AS stage_count, r.c AS raw_count, a.c AS analysis_count,
+       CASE WHEN s.c = r.c AND r.c = a.c THEN 'PASS' ELSE 'FAIL' END AS result
+FROM s, r, a
+"""
+
+FIND_MISMATCHES_SQL = """
+SELECT table_name, stage_count, raw_count, analysis_count, dt FROM validation_counts
+WHERE dt = '20260309' AND NOT coalesce(stage_count = raw_count AND raw_count = analysis_count, false)
+"""
+
+FIND_MISSING_RESULTS_SQL = """
+SELECT t AS table_name, '20260309' AS dt
+FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t)
+WHERE NOT EXISTS (SELECT 1 FROM validation_counts v WHERE v.table_name = t AND v.dt = '20260309')
+"""
+
+READ_COUNTS_SQL = """
+SELECT table_name, stage_count, raw_count, analysis_count, dt FROM validation_counts WHERE dt = '20260309'
+"""

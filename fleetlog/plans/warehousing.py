@@ -157,3 +157,28 @@ def land_raw(spark: SparkSession, root: str, tables=D.TABLES) -> DataFrame:
     return W._union(
         [wh.raw(t).select(F.lit(RAW_PREFIX + t).alias("table_name"), *RECORD_AND_DT) for t in wh.tables]
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the default
+# parameters above; tests compare the jobs with it.
+
+SCAN_PARTITION_SQL = "SELECT * FROM raw_logs WHERE log_type = 'auth' AND dt = '20260421'"
+
+PROJECT_SCHEMA_SQL = """
+SELECT hostname, log_type, priority, version, "timestamp", program, pid, msgid, structured_data, message,
+       event_timestamp, event_time, priority_int, facility, severity
+FROM raw_logs
+"""
+
+UNIFY_LOGS_SQL = """
+SELECT * FROM analytics_logs
+UNION ALL
+SELECT * FROM raw_logs r
+WHERE NOT EXISTS (SELECT 1 FROM analytics_logs a WHERE a.log_type = r.log_type AND a.dt = r.dt)
+"""
+
+LIST_PARTITIONS_SQL = """
+SELECT DISTINCT 'raw_' || log_type AS table_name, dt FROM raw_logs WHERE log_type IS NOT NULL AND dt IS NOT NULL
+UNION
+SELECT DISTINCT log_type, dt FROM analytics_logs WHERE log_type IS NOT NULL AND dt IS NOT NULL
+"""
