@@ -208,5 +208,5 @@ def merge_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*[F.col(c) for c in COUNT_COLUMNS]), F.col("seq")).alias("c"))
         .select("table_name", *[F.col("c")[c].alias(c) for c in COUNT_COLUMNS], "dt")
     )
-    kept = stored.select(*VALIDATION_SCHEMA.fieldNames()).join(F.broadcast(latest.select(*w_key)), w_key, "left_anti")
-    return kept.unionByName(latest)
+    kept = stored.join(F.broadcast(latest.select(*w_key)), w_key, "left_anti")
+    return kept.select(*VALIDATION_SCHEMA.fieldNames()).unionByName(latest.select(*VALIDATION_SCHEMA.fieldNames()))
