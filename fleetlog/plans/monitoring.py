@@ -304,3 +304,18 @@ WITH s AS (
 SELECT hostname, package, arch, state, version, event_timestamp FROM r WHERE rn = 1
 """
 
+
+REJECT_REPORT_SQL = """
+WITH p AS (
+  SELECT topic, value, strpos(value, ' ') AS p1, strpos(substr(value, strpos(value, ' ') + 1), ' ') AS p2
+  FROM topic_records
+), r AS (
+  SELECT topic, CASE
+    WHEN value IS NULL OR p1 = 0 OR p2 = 0 THEN 'no_envelope'
+    WHEN NOT regexp_full_match(substr(value, 1, p1 - 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+         OR try_strptime(substr(value, 1, p1 - 1), '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL THEN 'bad_time'
+    WHEN p2 = 1 THEN 'no_host' END AS reject_reason
+  FROM p
+)
+SELECT topic, reject_reason, CAST(count(*) AS BIGINT) AS records FROM r WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""

@@ -51,3 +51,29 @@ SELECT topic, "partition", "offset", regexp_extract(topic, '^system_(.+)_log$',
 FROM topic_records
 WHERE topic IN ('system_syslog_log', 'system_auth_log', 'system_kern_log', 'system_dmesg_log', 'system_dpkg_log')
 """
+
+DECODE_ENVELOPES_SQL = """
+WITH p AS (
+  SELECT topic, "partition", "offset", value, strpos(value, ' ') AS p1,
+         strpos(substr(value, strpos(value, ' ') + 1), ' ') AS p2
+  FROM topic_records
+), f AS (
+  SELECT *, substr(value, 1, p1 - 1) AS time_text,
+         substr(substr(value, p1 + 1), 1, p2 - 1) AS host_text,
+         substr(substr(value, p1 + 1), p2 + 1) AS line
+  FROM p
+), r AS (
+  SELECT *, CASE
+    WHEN value IS NULL OR p1 = 0 OR p2 = 0 THEN 'no_envelope'
+    WHEN NOT regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+         OR try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ') IS NULL THEN 'bad_time'
+    WHEN host_text = '' THEN 'no_host' END AS reject_reason
+  FROM f
+)
+SELECT topic, "partition", "offset",
+       CASE WHEN reject_reason IS NULL THEN timezone('UTC', try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ')) END AS collected_at,
+       CASE WHEN reject_reason IS NULL THEN host_text END AS hostname,
+       CASE WHEN reject_reason IS NULL THEN line END AS line,
+       reject_reason
+FROM r
+"""

@@ -65,3 +65,27 @@ def test_replay_dedup_keeps_first_per_horizon(spark, medium):
     close = out.withColumn("prev", F.lag("broker_ts").over(w)).where(
         F.col("prev").isNotNull() & (F.col("broker_ts") <= F.col("prev") + F.expr("INTERVAL 24 HOURS")))
     assert close.count() == 0
+
+
+def test_detect_silent_sources_matches_plain_window(spark, medium):
+    """The day-bucketed previous-row search equals a plain window over each source."""
+    from pyspark.sql import Window
+
+    as_of = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    got = monitoring.detect_silent_sources(spark, medium, as_of=as_of)
+    hosts = read_table(spark, medium, "hosts")
+    at = F.lit(as_of).cast("timestamp")
+    expected = hosts.where((F.col("enrolled_at") <= at) & (F.col("retired_at").isNull() | (F.col("retired_at") > at))).select(
+        "hostname", F.explode(F.array_distinct("log_types")).alias("log_type")
+    ).where(F.col("log_type").isin("syslog", "auth", "kern", "dpkg"))
+    ev = read_table(spark, medium, "raw_logs").where(F.col("event_timestamp") <= at).select(
+        "hostname", "log_type", "event_timestamp").distinct().join(expected, ["hostname", "log_type"], "left_semi")
+    w = Window.partitionBy("hostname", "log_type").orderBy("event_timestamp")
+    pairs = ev.select("hostname", "log_type", F.col("event_timestamp").alias("silent_from"),
+                      F.coalesce(F.lead("event_timestamp").over(w), at).alias("silent_until"))
+    pairs = pairs.withColumn("gap_seconds", (F.unix_micros("silent_until") - F.unix_micros("silent_from")) / 1e6).where(
+        "gap_seconds > 21600")
+    never = expected.join(ev, ["hostname", "log_type"], "left_anti").select(
+        "hostname", "log_type", F.lit(None).cast("timestamp").alias("silent_from"), at.alias("silent_until"),
+        F.lit(None).cast("double").alias("gap_seconds"))
+    same(got, pairs.unionByName(never))
