@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.config import VALIDATION_SCHEMA, check_dt, fresh_dir
+from fleetlog.config import VALIDATION_SCHEMA, check_dt, dt_as_day, fresh_dir
 from fleetlog.operators import reconcile as R
 from fleetlog.operators import warehouse as W
 from fleetlog.plans import defaults as D
@@ -103,10 +103,12 @@ def run_daily(
     raises when a requested table has no stored row or its three counts differ.
     """
     check_dt(dt)
+    # Import what the day's run reads: that raw day, that staging day, the stored results.
+    # The analytics day is rebuilt from raw, so no analytics rows need importing.
     wh = W.Warehouse(spark, fresh_dir(spark, "warehouse"), tables).create()
-    wh.land_raw(read_table(spark, root, "raw_logs"))
-    wh.load_analytics(read_table(spark, root, "analytics_logs"))
-    wh.append_rows(wh.staging_name, read_table(spark, root, "staging"))
+    wh.land_raw(read_table(spark, root, "raw_logs").where(F.col("dt") == dt))
+    staged = read_table(spark, root, "staging").where(F.col("timestamp").startswith(dt_as_day(dt)))
+    wh.append_rows(wh.staging_name, staged)
     _store_results(wh, read_table(spark, root, "validation_counts"))
     days = W.seven_days(anchor)
     for t in wh.tables:

@@ -20,11 +20,19 @@ from fleetlog.sources.tables import read_table
 RECORD_AND_DT = list(RECORD_COLUMNS) + ["dt"]
 
 
-def open_warehouse(spark: SparkSession, root: str, tables=D.TABLES, raw: bool = True, analytics: bool = True) -> W.Warehouse:
-    """A new warehouse holding the given raw and analytics rows of the configured tables."""
+def open_warehouse(spark: SparkSession, root: str, tables=D.TABLES, raw: bool = True, analytics: bool = True,
+                   raw_days=None) -> W.Warehouse:
+    """A new warehouse holding the given raw and analytics rows of the configured tables.
+
+    ``raw_days`` limits the raw import to the days a job reads; the filter reaches the
+    Parquet scan, so other days are skipped by row-group statistics.
+    """
     wh = W.Warehouse(spark, fresh_dir(spark, "warehouse"), tables).create()
     if raw:
-        wh.land_raw(read_table(spark, root, "raw_logs"))
+        rows = read_table(spark, root, "raw_logs")
+        if raw_days is not None:
+            rows = rows.where(F.col("dt").isin([check_dt(d) for d in raw_days]))
+        wh.land_raw(rows)
     if analytics:
         wh.load_analytics(read_table(spark, root, "analytics_logs"))
     return wh
@@ -35,10 +43,6 @@ def _unconfigured(df: DataFrame, wh: W.Warehouse) -> DataFrame:
     return df.where(~F.col("log_type").isin(wh.tables) | F.col("log_type").isNull()).select(*RECORD_AND_DT)
 
 
-def _with_table(tables, log_type: str):
-    return tuple(dict.fromkeys([*tables, log_type]))
-
-
 def scan_partition(spark: SparkSession, root: str, layer: str = "raw", log_type: str = "auth", dt: str = D.DAY) -> DataFrame:
     """One day of one raw or analytics table; only that day is read."""
     check_dt(dt)
@@ -51,7 +55,7 @@ def scan_partition(spark: SparkSession, root: str, layer: str = "raw", log_type:
 def promote_partition(spark: SparkSession, root: str, log_type: str = "auth", dt: str = D.DAY) -> DataFrame:
     """Replace one analytics day with its raw day; returns the analytics table afterwards."""
     check_dt(dt)
-    wh = open_warehouse(spark, root, _with_table(D.TABLES, log_type))
+    wh = open_warehouse(spark, root, [log_type], raw_days=[dt])
     wh.promote_partition(log_type, dt)
     return wh.all_analytics().select(*RECORD_AND_DT).unionByName(_unconfigured(read_table(spark, root, "analytics_logs"), wh))
 
@@ -59,7 +63,7 @@ def promote_partition(spark: SparkSession, root: str, log_type: str = "auth", dt
 def promote_tables(spark: SparkSession, root: str, tables=D.TABLES, dts=D.DAYS) -> DataFrame:
     """Promote or backfill days for every configured table; returns the analytics table afterwards."""
     days = [check_dt(d) for d in dts]
-    wh = open_warehouse(spark, root, tables)
+    wh = open_warehouse(spark, root, tables, raw_days=days)
     for t in wh.tables:
         wh.promote_days(t, days)
     return wh.all_analytics().select(*RECORD_AND_DT).unionByName(_unconfigured(read_table(spark, root, "analytics_logs"), wh))
