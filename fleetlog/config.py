@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import (
@@ -134,36 +133,6 @@ def analytics_tables(tables) -> list[str]:
     return out
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Where the raw (JSON lines) and analytics (Parquet) tables and the results live.
-
-    ``raw_<type>`` and ``<type>`` are directories partitioned by ``dt``; the stored
-    validation results are a Parquet table partitioned by ``dt`` too.
-    """
-
-    root: str
-    raw_tables: tuple[str, ...] = field(default=TABLED_LOG_TYPES)
-
-    def raw_path(self, log_type: str) -> str:
-        return f"{self.root}/raw/{RAW_PREFIX}{check_table_name(log_type)}"
-
-    def analytics_path(self, log_type: str) -> str:
-        return f"{self.root}/analytics/{check_table_name(log_type)}"
-
-    @property
-    def staging_path(self) -> str:
-        return f"{self.root}/staging"
-
-    @property
-    def results_path(self) -> str:
-        return f"{self.root}/validation_counts"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -71,28 +71,31 @@ class Warehouse:
 
     # --- creation ------------------------------------------------------------------------
 
+    def table_path(self, name: str) -> str:
+        """Folder of a managed table: the database's location plus the table name."""
+        return self.path(name.split(".", 1)[1])
+
     def create(self) -> Warehouse:
-        """Create the database and every table if missing; existing data is untouched."""
+        """Create the database and every table if missing; existing data is untouched.
+
+        Tables are managed by the catalog under the warehouse root, so dropping a
+        partition also removes its files.
+        """
         s = self.spark
-        s.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.path('_catalog')}'")
+        s.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
         for t in self.tables:
             s.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.raw_name(t)} ({_ddl(PARTITIONED_RECORD_SCHEMA)}) USING json "
-                f"OPTIONS (timestampFormat \"{JSON_TIMESTAMP_FORMAT}\", mode 'FAILFAST') "
-                f"PARTITIONED BY (dt) LOCATION '{self.path('raw', RAW_PREFIX + t)}'"
+                f"OPTIONS (timestampFormat \"{JSON_TIMESTAMP_FORMAT}\", mode 'FAILFAST') PARTITIONED BY (dt)"
             )
             s.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.analytics_name(t)} ({_ddl(PARTITIONED_RECORD_SCHEMA)}) USING parquet "
-                f"PARTITIONED BY (dt) LOCATION '{self.path('analytics', t)}'"
+                f"PARTITIONED BY (dt)"
             )
         s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.results_name} ({_ddl(VALIDATION_SCHEMA)}) USING parquet "
-            f"PARTITIONED BY (dt) LOCATION '{self.path('validation_counts')}'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.staging_name} (`log_type` string, `timestamp` string) USING parquet "
-            f"LOCATION '{self.path('staging')}'"
+            f"CREATE TABLE IF NOT EXISTS {self.results_name} ({_ddl(VALIDATION_SCHEMA)}) USING parquet PARTITIONED BY (dt)"
         )
+        s.sql(f"CREATE TABLE IF NOT EXISTS {self.staging_name} (`log_type` string, `timestamp` string) USING parquet")
         return self
 
     # --- reading -------------------------------------------------------------------------
@@ -156,7 +159,7 @@ class Warehouse:
         for t in self.tables:
             part = records.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
             part.write.mode("append").partitionBy("dt").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
-                self.path("raw", RAW_PREFIX + t)
+                self.table_path(self.raw_name(t))
             )
             self.repair(self.raw_name(t))
 
@@ -164,7 +167,7 @@ class Warehouse:
         """Bulk-load existing columnar rows into the analytics tables (initial import)."""
         for t in self.tables:
             part = rows.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
-            part.write.mode("append").partitionBy("dt").parquet(self.path("analytics", t))
+            part.write.mode("append").partitionBy("dt").parquet(self.table_path(self.analytics_name(t)))
             self.repair(self.analytics_name(t))
 
     def promote_partition(self, log_type: str, dt: str) -> None:
@@ -213,6 +216,23 @@ class Warehouse:
         cols = self.spark.table(table).columns
         rows.select(*cols).write.insertInto(table, overwrite=False)
 
+    def overwrite_partition(self, table: str, dt: str, rows: DataFrame) -> None:
+        """Replace one day of ``table`` with ``rows`` (static partition overwrite).
+
+        Spark clears the day's files before writing, so an empty ``rows`` empties the day.
+        ``rows`` must not read ``table`` itself.
+        """
+        check_dt(dt)
+        view = f"_fleetlog_rows_{abs(hash((table, dt))) % 10**12}"
+        cols = [c for c in self.spark.table(table).columns if c != "dt"]
+        rows.select(*cols).createOrReplaceTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{dt}') SELECT {_column_list(cols)} FROM {view}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def drop_partitions(self, table: str, dts: Iterable[str]) -> None:
         specs = ", ".join(f"PARTITION (dt = '{check_dt(d)}')" for d in dict.fromkeys(dts))
         if specs:

@@ -123,3 +123,42 @@ def run_daily(
         R.raise_if_rows(R.find_missing_results(wh.results(), wh.tables, dt), f"no stored result on {dt}")
         _gate(day.join(F.broadcast(counts.select("table_name")), "table_name", "left_semi"), dt)
     return day
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the default
+# parameters above; tests compare the jobs with it.
+
+UPSERT_COUNTS_SQL = """
+WITH incoming(table_name, stage_count, raw_count, analysis_count, dt) AS (
+  VALUES ('auth', 18646, 17374, 17374, '20260309'), ('dpkg', 7, 7, 7, '20260421')
+)
+SELECT table_name, stage_count, raw_count, analysis_count, dt FROM validation_counts v
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.table_name = v.table_name AND i.dt = v.dt)
+UNION ALL
+SELECT table_name, CAST(stage_count AS BIGINT), CAST(raw_count AS BIGINT), CAST(analysis_count AS BIGINT), dt FROM incoming
+"""
+
+_DAY_COUNTS = """
+  SELECT t AS table_name,
+    (SELECT CAST(count(*) AS BIGINT) FROM staging s WHERE s.log_type = t AND substr(s."timestamp", 1, 10) = '2026-04-21') AS stage_count,
+    (SELECT CAST(count(*) AS BIGINT) FROM raw_logs r WHERE r.log_type = t AND r.dt = '20260421') AS raw_count,
+    ({analysis}) AS analysis_count,
+    '20260421' AS dt
+  FROM (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')) tt(t)
+"""
+
+VALIDATE_DAY_SQL = (
+    "WITH counts AS ("
+    + _DAY_COUNTS.format(analysis="SELECT CAST(count(*) AS BIGINT) FROM analytics_logs a WHERE a.log_type = t AND a.dt = '20260421'")
+    + """)
+SELECT table_name, stage_count, raw_count, analysis_count, dt FROM validation_counts v
+WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.table_name = v.table_name AND c.dt = v.dt)
+UNION ALL
+SELECT table_name, stage_count, raw_count, analysis_count, dt FROM counts
+"""
+)
+
+# After promotion the analytics day equals the raw day, so its count is raw's.
+RUN_DAILY_SQL = _DAY_COUNTS.format(
+    analysis="SELECT CAST(count(*) AS BIGINT) FROM raw_logs r2 WHERE r2.log_type = t AND r2.dt = '20260421'"
+)

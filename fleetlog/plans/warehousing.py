@@ -93,9 +93,9 @@ def repair_partitions(spark: SparkSession, root: str, tables=D.TABLES) -> DataFr
     wh = W.Warehouse(spark, fresh_dir(spark, "warehouse"), tables).create()
     raw = read_table(spark, root, "raw_logs")
     for t in wh.tables:
-        raw.where(F.col("log_type") == t).select(*RECORD_AND_DT).write.partitionBy("dt").option(
+        raw.where(F.col("log_type") == t).select(*RECORD_AND_DT).write.mode("append").partitionBy("dt").option(
             "timestampFormat", W.JSON_TIMESTAMP_FORMAT
-        ).json(wh.path("raw", RAW_PREFIX + t))
+        ).json(wh.table_path(wh.raw_name(t)))
     for t in wh.tables:
         wh.repair(wh.raw_name(t))
     return (
@@ -124,12 +124,14 @@ def apply_retention(spark: SparkSession, root: str, as_of: _dt.datetime = D.AS_O
         expired = [r["dt"] for r in rows if r["expired"]]
         boundary = [r["dt"] for r in rows if r["straddles"] and not r["expired"]]
         if boundary:
-            staged = wh.path("_staging", f"retention-{t}-{fresh_dir(spark, 'x').rsplit('-', 1)[1]}")
-            wh.raw(t).where(F.col("dt").isin(boundary) & (F.col("event_timestamp") >= cut_col)).select(*RECORD_AND_DT).write.parquet(staged)
+            staged = wh.path("_staging", fresh_dir(spark, f"retention-{t}").rsplit("/", 1)[1])
+            wh.raw(t).where(F.col("dt").isin(boundary) & (F.col("event_timestamp") >= cut_col)).select(
+                *RECORD_AND_DT
+            ).write.parquet(staged)
             kept = spark.read.parquet(staged)
-            wh.drop_partitions(name, boundary)
-            wh.add_partitions(name, boundary)
-            wh.append_rows(name, kept)
+            for d in boundary:
+                wh.overwrite_partition(name, d, kept.where(F.col("dt") == d))
+        # The tables are managed, so dropping an expired day also removes its files.
         wh.drop_partitions(name, expired)
     raw = read_table(spark, root, "raw_logs")
     others = _unconfigured(raw, wh).where(F.col("event_timestamp") >= cut_col)
@@ -186,3 +188,49 @@ SELECT DISTINCT 'raw_' || log_type AS table_name, dt FROM raw_logs WHERE log_typ
 UNION
 SELECT DISTINCT log_type, dt FROM analytics_logs WHERE log_type IS NOT NULL AND dt IS NOT NULL
 """
+
+PROMOTE_PARTITION_SQL = """
+SELECT * FROM analytics_logs WHERE NOT (log_type = 'auth' AND dt = '20260421') OR log_type IS NULL OR dt IS NULL
+UNION ALL
+SELECT * FROM raw_logs WHERE log_type = 'auth' AND dt = '20260421'
+"""
+
+PROMOTE_TABLES_SQL = """
+SELECT * FROM analytics_logs
+WHERE NOT (log_type IN ('syslog', 'auth', 'kern', 'dpkg') AND dt IN ('20260420', '20260421', '20260429', '20260430'))
+   OR log_type IS NULL OR dt IS NULL
+UNION ALL
+SELECT * FROM raw_logs
+WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg') AND dt IN ('20260420', '20260421', '20260429', '20260430')
+"""
+
+PROVISION_PARTITIONS_SQL = """
+WITH t(log_type) AS (VALUES ('syslog'), ('auth'), ('kern'), ('dpkg')),
+     days AS (SELECT strftime(DATE '2026-04-21' + CAST(i AS INTEGER), '%Y%m%d') AS dt FROM range(-3, 4) r(i))
+SELECT 'raw_' || log_type AS table_name, dt FROM raw_logs WHERE log_type IN (SELECT log_type FROM t) AND dt IS NOT NULL
+UNION
+SELECT log_type, dt FROM analytics_logs WHERE log_type IN (SELECT log_type FROM t) AND dt IS NOT NULL
+UNION
+SELECT 'raw_' || log_type, dt FROM t, days
+UNION
+SELECT log_type, dt FROM t, days
+"""
+
+APPLY_RETENTION_SQL = """
+SELECT * FROM raw_logs WHERE event_timestamp >= TIMESTAMPTZ '2026-04-28 00:00:00+00'
+"""
+
+LAND_RAW_SQL = """
+SELECT 'raw_' || log_type AS table_name, * FROM raw_logs WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg')
+"""
+
+LAND_STAGING_SQL = """
+SELECT log_type, "timestamp" FROM staging
+UNION ALL
+SELECT log_type, "timestamp" FROM raw_logs
+"""
+
+REPAIR_PARTITIONS_SQL = """
+SELECT 'raw_' || log_type AS table_name, dt, CAST(count(*) AS BIGINT) AS rows
+FROM raw_logs WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg') GROUP BY ALL
+"""
