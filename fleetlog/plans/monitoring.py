@@ -319,3 +319,64 @@ WITH p AS (
 )
 SELECT topic, reject_reason, CAST(count(*) AS BIGINT) AS records FROM r WHERE reject_reason IS NOT NULL GROUP BY ALL
 """
+
+_HEADER_TIMES = """
+WITH p AS (
+  SELECT topic, value, strpos(value, ' ') AS p1, strpos(substr(value, strpos(value, ' ') + 1), ' ') AS p2
+  FROM topic_records
+  WHERE topic IN ('system_syslog_log', 'system_auth_log', 'system_kern_log', 'system_dmesg_log', 'system_dpkg_log')
+), e AS (
+  SELECT topic, substr(value, 1, p1 - 1) AS time_text, substr(substr(value, p1 + 1), 1, p2 - 1) AS host,
+         substr(substr(value, p1 + 1), p2 + 1) AS line
+  FROM p WHERE p1 > 0 AND p2 > 1
+), ok AS (
+  SELECT topic, host, line, timezone('UTC', try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ')) AS collected_at,
+         split_part(line, ' ', 2) AS ts_text
+  FROM e
+  WHERE regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}Z')
+    AND try_strptime(time_text, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL
+    AND starts_with(line, '<')
+), h AS (
+  SELECT topic, host, collected_at, TRY_CAST(ts_text AS TIMESTAMPTZ) AS event_at
+  FROM ok
+  WHERE regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
+)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = _HEADER_TIMES + """
+SELECT regexp_extract(topic, '^system_(.+)_log$', 1) AS log_type,
+       strftime(timezone('UTC', event_at) + INTERVAL 9 HOUR, '%Y%m%d') AS event_day,
+       CAST(count(*) AS BIGINT) AS records,
+       CAST(count_if(epoch_us(collected_at) - epoch_us(event_at) > 3600000000) AS BIGINT) AS late_records,
+       max((epoch_us(collected_at) - epoch_us(event_at)) / 1e6) AS max_lateness_seconds
+FROM h WHERE event_at IS NOT NULL GROUP BY ALL
+"""
+
+HOST_CLOCK_SKEW_SQL = _HEADER_TIMES + """
+SELECT host AS hostname, CAST(count(*) AS BIGINT) AS records,
+       min((epoch_us(event_at) - epoch_us(collected_at)) / 1e6) AS min_skew_seconds,
+       max((epoch_us(event_at) - epoch_us(collected_at)) / 1e6) AS max_skew_seconds,
+       CAST(count_if(epoch_us(event_at) > epoch_us(collected_at)) AS BIGINT) AS ahead_records
+FROM h WHERE event_at IS NOT NULL GROUP BY ALL
+"""
+
+SEARCH_LOGS_SQL = """
+SELECT event_timestamp, hostname, log_type, program, message FROM analytics_logs
+WHERE list_contains(regexp_extract_all(lower(message), '[\\p{L}\\p{Nd}]+'), 'failed')
+  AND list_contains(regexp_extract_all(lower(message), '[\\p{L}\\p{Nd}]+'), 'password')
+  AND contains(lower(message), 'from 10.')
+  AND log_type = 'auth' AND program = 'sshd'
+  AND event_timestamp >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND event_timestamp < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+ORDER BY event_timestamp DESC, hostname ASC NULLS FIRST, message ASC NULLS FIRST, log_type ASC NULLS FIRST,
+         program ASC NULLS FIRST
+LIMIT 50
+"""
+
+BUILD_SEARCH_INDEX_SQL = """
+WITH t AS (
+  SELECT dt, unnest(regexp_extract_all(lower(message), '[\\p{L}\\p{Nd}]+')) AS token, row_number() OVER () AS rid
+  FROM (SELECT dt, message FROM analytics_logs WHERE message IS NOT NULL)
+)
+SELECT token, dt, CAST(count(DISTINCT rid) AS BIGINT) AS doc_count, CAST(count(*) AS BIGINT) AS occurrences
+FROM t GROUP BY token, dt
+"""

@@ -13,7 +13,7 @@ from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "log_lines", "collected_events", "topic_records", "staging", "raw_logs", "analytics_logs",
@@ -53,6 +53,8 @@ def spark():
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -62,9 +64,9 @@ def _norm(v):
             return ("nan",)
         return round(v, 6)
     if isinstance(v, dict):
-        return tuple(sorted(v.items()))
-    if isinstance(v, list):
-        return tuple(v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
