@@ -380,3 +380,24 @@ WITH t AS (
 SELECT token, dt, CAST(count(DISTINCT rid) AS BIGINT) AS doc_count, CAST(count(*) AS BIGINT) AS occurrences
 FROM t GROUP BY token, dt
 """
+
+DETECT_SILENT_SOURCES_SQL = """
+WITH expected AS (
+  SELECT DISTINCT hostname, unnest(log_types) AS log_type FROM hosts
+  WHERE enrolled_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+    AND (retired_at IS NULL OR retired_at > TIMESTAMPTZ '2026-05-01 00:00:00+00')
+), src AS (SELECT * FROM expected WHERE log_type IN ('syslog', 'auth', 'kern', 'dpkg')),
+e AS (
+  SELECT DISTINCT r.hostname, r.log_type, r.event_timestamp FROM raw_logs r JOIN src USING (hostname, log_type)
+  WHERE r.event_timestamp <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+), n AS (
+  SELECT *, coalesce(lead(event_timestamp) OVER (PARTITION BY hostname, log_type ORDER BY event_timestamp),
+                     TIMESTAMPTZ '2026-05-01 00:00:00+00') AS nxt FROM e
+)
+SELECT hostname, log_type, event_timestamp AS silent_from, nxt AS silent_until,
+       (epoch_us(nxt) - epoch_us(event_timestamp)) / 1e6 AS gap_seconds
+FROM n WHERE epoch_us(nxt) - epoch_us(event_timestamp) > 21600000000
+UNION ALL
+SELECT hostname, log_type, NULL, TIMESTAMPTZ '2026-05-01 00:00:00+00', NULL FROM src
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.hostname = src.hostname AND e.log_type = src.log_type)
+"""

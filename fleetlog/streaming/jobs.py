@@ -278,3 +278,41 @@ def stream_replay_dedup(spark: SparkSession, root: str, sink: str | None = None,
     stream = read_table_stream(spark, root, "topic_records").select("topic", "partition", "offset", "broker_ts", "value")
     sinks.run_to_end(sinks.start_keyed(replay_dedup(stream), sink, checkpoint, "append"))
     return sinks.read_appended(spark, sink, REPLAY_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the final result
+# of each stream over a whole table; tests compare the jobs with it.
+
+STREAM_STAGING_COUNTS_SQL = """
+SELECT log_type,
+       CASE WHEN regexp_full_match(substr("timestamp", 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN replace(substr("timestamp", 1, 10), '-', '') END AS dt,
+       CAST(count(*) AS BIGINT) AS stage_count
+FROM staging GROUP BY ALL
+"""
+
+STREAM_ERROR_MONITOR_SQL = """
+WITH w AS (
+  SELECT to_timestamp(floor(epoch_us(event_timestamp) / 300000000) * 300) AS window_start, program, severity
+  FROM raw_logs WHERE severity BETWEEN 0 AND 4
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, program,
+       CAST(count_if(severity <= 3) AS BIGINT) AS error_count, CAST(count_if(severity = 4) AS BIGINT) AS warn_count
+FROM w GROUP BY ALL
+"""
+
+STREAM_SERVICE_STATUS_SQL = """
+WITH v AS (SELECT hostname, service, ts, CASE WHEN state = 'active' THEN 1 ELSE 0 END AS value FROM service_checks),
+     last AS (SELECT hostname, service, max(ts) AS ts FROM v GROUP BY hostname, service)
+SELECT l.hostname, l.service, l.ts, replace(l.service, '-', '_') || '_up' AS metric, min(v.value) AS value
+FROM last l JOIN v ON v.hostname = l.hostname AND v.service = l.service AND v.ts = l.ts
+GROUP BY l.hostname, l.service, l.ts
+"""
+
+STREAM_SILENT_SOURCES_SQL = """
+WITH e AS (SELECT DISTINCT hostname, log_type, event_timestamp FROM raw_logs WHERE event_timestamp IS NOT NULL),
+     n AS (SELECT *, lead(event_timestamp) OVER (PARTITION BY hostname, log_type ORDER BY event_timestamp) AS nxt FROM e)
+SELECT hostname, log_type, event_timestamp AS silent_from, nxt AS silent_until,
+       (epoch_us(nxt) - epoch_us(event_timestamp)) / 1e6 AS gap_seconds
+FROM n WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(event_timestamp) > 21600000000
+"""
