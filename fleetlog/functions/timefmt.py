@@ -1,13 +1,17 @@
 """Time parsing and formatting that does not depend on the session time zone.
 
-Spark renders a TIMESTAMP in the session zone.  To write an instant as wall time in a
-fixed zone, it is first turned into the session's wall time (a TIMESTAMP_NTZ) and then
-shifted from the session zone to the wanted zone, so the two session-dependent steps
-cancel out.
+Spark renders a TIMESTAMP in the session zone, and any route through the session's
+wall time breaks on that zone's daylight-saving gaps.  Wall time in a fixed-offset zone
+is therefore computed from the epoch: unix microseconds plus the offset give a day
+number (``date_from_unix_date``, a DATE) and integer hours, minutes, seconds and
+microseconds, which ``format_string`` writes out.  No step consults the session zone.
+The business zone (UTC+9) has no daylight saving.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,15 +23,66 @@ RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 COLLECTED_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 COLLECTED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
+_DAY_US = 86_400_000_000
+_OFFSET_RE = re.compile(r"^([+-])([0-9]{2}):([0-9]{2})$")
+
+
+def offset_seconds(zone: str) -> int:
+    """Seconds east of UTC of a fixed-offset zone: ``UTC``, ``Z`` or ``+HH:MM``."""
+    if zone in ("UTC", "Z", "+00:00", "-00:00"):
+        return 0
+    m = _OFFSET_RE.match(zone)
+    if not m:
+        raise ValueError(f"only fixed-offset zones are supported, got {zone!r}")
+    sign = 1 if m.group(1) == "+" else -1
+    return sign * (int(m.group(2)) * 3600 + int(m.group(3)) * 60)
+
+
+def _parts(ts: Column, zone: str) -> dict[str, Column]:
+    """Local date (a DATE) and integer time-of-day parts of an instant in a fixed-offset zone."""
+    us = F.unix_micros(ts) + F.lit(offset_seconds(zone) * 1_000_000)
+    rem = F.pmod(us, F.lit(_DAY_US))
+    day = F.date_from_unix_date(((us - rem) / F.lit(_DAY_US)).cast("int"))
+    return {
+        "date": day,
+        "h": F.floor(rem / F.lit(3_600_000_000)).cast("int"),
+        "m": F.floor(F.pmod(rem, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        "s": F.floor(F.pmod(rem, F.lit(60_000_000)) / F.lit(1_000_000)).cast("int"),
+        "us": F.pmod(rem, F.lit(1_000_000)).cast("int"),
+    }
+
+
+def local_date(ts: Column, zone: str) -> Column:
+    """The instant's calendar date in a fixed-offset zone, as a DATE."""
+    return _parts(ts, zone)["date"]
+
+
+def local_year(ts: Column, zone: str) -> Column:
+    return F.year(local_date(ts, zone))
+
 
-def wall_time(ts: Column, zone: str) -> Column:
-    """The instant ``ts`` as a TIMESTAMP_NTZ holding the wall time in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+_PATTERNS = {
+    # pattern: (printf format, needs time of day, fraction digits)
+    "yyyy-MM-dd'T'HH:mm:ss.SSS": ("%04d-%02d-%02dT%02d:%02d:%02d.%03d", True, 3),
+    "yyyy-MM-dd HH:mm:ss": ("%04d-%02d-%02d %02d:%02d:%02d", True, 0),
+    "yyyyMMdd": ("%04d%02d%02d", False, 0),
+}
 
 
 def format_in_zone(ts: Column, zone: str, pattern: str) -> Column:
-    """Format an instant as wall time in ``zone``; the pattern must not print a zone."""
-    return F.date_format(wall_time(ts, zone), pattern)
+    """Format an instant as wall time in a fixed-offset zone; a few fixed patterns only.
+
+    Fractions are truncated, as Spark's own formatting does.
+    """
+    fmt, with_time, digits = _PATTERNS[pattern]
+    p = _parts(ts, zone)
+    d = p["date"]
+    args = [F.year(d), F.month(d), F.dayofmonth(d)]
+    if with_time:
+        args += [p["h"], p["m"], p["s"]]
+    if digits == 3:
+        args.append(F.floor(p["us"] / F.lit(1000)).cast("int"))
+    return F.when(ts.isNotNull(), F.format_string(fmt, *args))
 
 
 def utc_millis_text(ts: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlog.config import BUSINESS_ZONE, TABLED_LOG_TYPES
 from fleetlog.functions import metrics, services
 from fleetlog.functions.text import DEBUG, ERROR, INFO, UNKNOWN, WARN, level
-from fleetlog.functions.timefmt import day_in_zone, seconds_between, wall_time
+from fleetlog.functions.timefmt import day_in_zone, local_date, seconds_between
 from fleetlog.operators.sequences import with_previous
 
 
@@ -164,7 +164,7 @@ def service_state_changes(checks: DataFrame) -> DataFrame:
         checks.select("hostname", "service", "ts", "state"),
         keys=["hostname", "service"],
         order=["ts", "state"],
-        bucket=F.to_date(wall_time(F.col("ts"), "UTC")),
+        bucket=local_date(F.col("ts"), "UTC"),
         carry=["state"],
     )
     return prev.where(F.col("has_prev") & ~F.col("prev_state").eqNullSafe(F.col("state"))).select(
@@ -209,7 +209,7 @@ def detect_silent_sources(
         instants,
         keys=["hostname", "log_type"],
         order=["event_timestamp"],
-        bucket=F.to_date(wall_time(F.col("event_timestamp"), "UTC")),
+        bucket=local_date(F.col("event_timestamp"), "UTC"),
         carry=["event_timestamp"],
     )
     inner = prev.where(F.col("has_prev")).select(
