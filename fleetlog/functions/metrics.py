@@ -41,13 +41,9 @@ def _unescape(text: Column) -> Column:
     )
 
 
-def sample_columns(line: Column, scraped_at: Column, instance: Column) -> dict[str, Column]:
-    """ts, hostname, metric, labels and value of a sample line (meaningful only when it matches)."""
-    label_block = F.regexp_extract(line, SAMPLE_RE, 2)
-    keys = F.regexp_extract_all(label_block, F.lit(LABEL_PAIR_RE), 1)
-    raw_values = F.regexp_extract_all(label_block, F.lit(LABEL_PAIR_RE), 2)
-    value_text = F.regexp_extract(line, SAMPLE_RE, 3)
-    millis = F.regexp_extract(line, SAMPLE_RE, 4)
+def sample_parts(name: Column, keys: Column, raw_values: Column, value_text: Column, millis: Column,
+                 scraped_at: Column, instance: Column) -> dict[str, Column]:
+    """ts, hostname, metric, labels and value from the already extracted parts of a sample line."""
     value = (
         F.when(value_text == "NaN", F.lit(float("nan")))
         .when(value_text == "+Inf", F.lit(float("inf")))
@@ -55,9 +51,9 @@ def sample_columns(line: Column, scraped_at: Column, instance: Column) -> dict[s
         .otherwise(value_text.cast("double"))
     )
     return {
-        "ts": F.when(millis != "", F.timestamp_millis(millis.cast("long"))).otherwise(scraped_at),
+        "ts": F.when(F.coalesce(millis, F.lit("")) != "", F.timestamp_millis(millis.cast("long"))).otherwise(scraped_at),
         "hostname": F.when(F.instr(instance, ":") > 0, F.regexp_extract(instance, r"^(.*):[^:]*$", 1)).otherwise(instance),
-        "metric": F.regexp_extract(line, SAMPLE_RE, 1),
+        "metric": name,
         "labels": F.map_from_arrays(keys, F.transform(raw_values, _unescape)),
         "value": value,
     }

@@ -12,6 +12,7 @@ from fleetlog.functions import metrics, services
 from fleetlog.functions.text import DEBUG, ERROR, INFO, UNKNOWN, WARN, level
 from fleetlog.functions.timefmt import day_in_zone, local_date, seconds_between
 from fleetlog.operators.sequences import with_previous
+from fleetlog.sources.tables import spread
 
 
 def level_counts(logs: DataFrame) -> DataFrame:
@@ -33,24 +34,35 @@ def level_counts(logs: DataFrame) -> DataFrame:
 def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     """Every scrape line with its parse: ``status`` is ``sample``, ``skipped`` or ``rejected``.
 
-    A line whose labels repeat a key is rejected rather than guessed at.
+    A line whose labels repeat a key is rejected rather than guessed at.  The match and
+    each regex group are separate projections, so every expression runs once per line.
     """
     line = F.col("line")
-    cols = metrics.sample_columns(line, F.col("scraped_at"), F.col("instance"))
-    keys = F.regexp_extract_all(F.regexp_extract(line, metrics.SAMPLE_RE, 2), F.lit(metrics.LABEL_PAIR_RE), 1)
-    unique_keys = F.size(F.array_distinct(keys)) == F.size(keys)
+    matched = spread(scrapes, ("line",)).withColumn("_m", F.coalesce(metrics.is_sample(line), F.lit(False)))
+    groups = matched.select(
+        "*",
+        *[F.when(F.col("_m"), F.regexp_extract(line, metrics.SAMPLE_RE, i)).alias(f"_g{i}") for i in (1, 2, 3, 4)],
+    )
+    pairs = groups.select(
+        "*",
+        F.regexp_extract_all(F.col("_g2"), F.lit(metrics.LABEL_PAIR_RE), 1).alias("_keys"),
+        F.regexp_extract_all(F.col("_g2"), F.lit(metrics.LABEL_PAIR_RE), 2).alias("_vals"),
+    )
     status = (
         F.when(line.isNull() | metrics.is_skipped(line), F.lit("skipped"))
-        .when(metrics.is_sample(line) & unique_keys, F.lit("sample"))
+        .when(F.col("_m") & (F.size(F.array_distinct("_keys")) == F.size("_keys")), F.lit("sample"))
         .otherwise(F.lit("rejected"))
     )
-    ok = status == "sample"
-    return scrapes.select(
+    staged = pairs.withColumn("status", status)
+    cols = metrics.sample_parts(F.col("_g1"), F.col("_keys"), F.col("_vals"), F.col("_g3"), F.col("_g4"),
+                                F.col("scraped_at"), F.col("instance"))
+    ok = F.col("status") == "sample"
+    return staged.select(
         "scraped_at",
         "instance",
         "job",
         "line",
-        status.alias("status"),
+        "status",
         *[F.when(ok, cols[c]).alias(c) for c in ("ts", "hostname", "metric", "labels", "value")],
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import tokens
+from fleetlog.sources.tables import spread
 
 SEARCH_COLUMNS = ("event_timestamp", "hostname", "log_type", "program", "message")
 
@@ -73,7 +74,7 @@ def build_search_index(logs: DataFrame) -> DataFrame:
     only distinct (token, dt) pairs per task cross the shuffle, which also tames very
     frequent tokens.
     """
-    with_s = logs.select("dt", F.array_sort(tokens(F.col("message"))).alias("s"))
+    with_s = spread(logs, ("message",)).select("dt", F.array_sort(tokens(F.col("message"))).alias("s"))
     exploded = with_s.select("dt", "s", F.posexplode("s").alias("i", "token"))
     first = F.when(F.col("i") == 0, F.lit(1)).when(F.element_at(F.col("s"), F.col("i")) != F.col("token"), F.lit(1)).otherwise(
         F.lit(0)
