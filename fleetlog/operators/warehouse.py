@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,23 +154,29 @@ class Warehouse:
     def land_raw(self, records: DataFrame) -> None:
         """Append parsed records to their ``raw_<type>`` tables; other log types are not written.
 
-        Each type is one write of day-partitioned JSON lines; the partition folders are
-        then registered.
+        Each type is one write of day-partitioned JSON lines, the types in parallel; the
+        partition folders are then registered.
         """
-        for t in self.tables:
+
+        def land(t: str) -> None:
             part = records.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
             part.write.mode("append").partitionBy("dt").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
                 self.table_path(self.raw_name(t))
             )
             self.repair(self.raw_name(t))
 
+        for_each_table(self.tables, land)
+
     def load_analytics(self, rows: DataFrame) -> None:
         """Bulk-load existing columnar rows into the analytics tables (initial import)."""
-        for t in self.tables:
+
+        def load(t: str) -> None:
             part = rows.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
             part.write.mode("append").partitionBy("dt").parquet(self.table_path(self.analytics_name(t)))
             self.repair(self.analytics_name(t))
 
+        for_each_table(self.tables, load)
+
     def promote_partition(self, log_type: str, dt: str) -> None:
         """Replace one day of ``<type>`` with that day of ``raw_<type>``; idempotent.
 
@@ -239,6 +246,21 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def for_each_table(tables: Sequence[str], work: Callable[[str], None], max_parallel: int = 4) -> None:
+    """Run one independent Spark job per table from driver threads, so small jobs overlap.
+
+    Spark schedules jobs submitted from several threads side by side; the first failure
+    is re-raised after the others finish.
+    """
+    if len(tables) <= 1:
+        for t in tables:
+            work(t)
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        for f in [pool.submit(work, t) for t in tables]:
+            f.result()
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -114,8 +114,7 @@ def run_daily(
     for t in wh.tables:
         wh.add_partitions(wh.raw_name(t), days)
         wh.add_partitions(wh.analytics_name(t), days)
-    for t in wh.tables:
-        wh.promote_partition(t, dt)
+    W.for_each_table(wh.tables, lambda t: wh.promote_partition(t, dt))
     counts = R.reconcile_counts(wh.staging(), wh.all_raw(), wh.all_analytics(), wh.tables, [dt])
     upsert_into(wh, counts.withColumn("seq", F.lit(0)))
     day = wh.results().where(F.col("dt") == dt).select(*VALIDATION_SCHEMA.fieldNames())

@@ -64,8 +64,7 @@ def promote_tables(spark: SparkSession, root: str, tables=D.TABLES, dts=D.DAYS)
     """Promote or backfill days for every configured table; returns the analytics table afterwards."""
     days = [check_dt(d) for d in dts]
     wh = open_warehouse(spark, root, tables, raw_days=days)
-    for t in wh.tables:
-        wh.promote_days(t, days)
+    W.for_each_table(wh.tables, lambda t: wh.promote_days(t, days))
     return wh.all_analytics().select(*RECORD_AND_DT).unionByName(_unconfigured(read_table(spark, root, "analytics_logs"), wh))
 
 
