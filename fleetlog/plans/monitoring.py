@@ -401,3 +401,8 @@ UNION ALL
 SELECT hostname, log_type, NULL, TIMESTAMPTZ '2026-05-01 00:00:00+00', NULL FROM src
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.hostname = src.hostname AND e.log_type = src.log_type)
 """
+
+
+def host_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a host's row count for a log type floods or drops against its own recent median."""
+    return Rp.host_volume_anomalies(read_table(spark, root, "raw_logs"))

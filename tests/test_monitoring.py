@@ -113,3 +113,24 @@ def test_upsert_twice_is_idempotent(spark, small):
         key=key,
     )
     assert once == twice
+
+
+def test_host_volume_anomalies_match_brute_force(spark, medium):
+    got = {(r["hostname"], r["log_type"], r["dt"]): (r["rows"], r["baseline_rows"], r["direction"])
+           for r in monitoring.host_volume_anomalies(spark, medium).collect()}
+    daily = {}
+    for r in read_table(spark, medium, "raw_logs").groupBy("hostname", "log_type", "dt").count().collect():
+        daily[(r["hostname"], r["log_type"], r["dt"])] = r["count"]
+    want = {}
+    for (h, t, d), n in daily.items():
+        day = dt.datetime.strptime(d, "%Y%m%d").date()
+        hist = sorted(daily[(h, t, (day - dt.timedelta(days=k)).strftime("%Y%m%d"))]
+                      for k in range(1, 8) if (h, t, (day - dt.timedelta(days=k)).strftime("%Y%m%d")) in daily)
+        if len(hist) < 3:
+            continue
+        m = len(hist)
+        base = hist[m // 2] if m % 2 else (hist[m // 2 - 1] + hist[m // 2]) / 2
+        ratio = n / base
+        if ratio >= 3 or ratio <= 1 / 3:
+            want[(h, t, d)] = (n, float(base), "flood" if ratio >= 3 else "drop")
+    assert got == want
