@@ -11,7 +11,7 @@ from fleetlog.config import BUSINESS_ZONE, TABLED_LOG_TYPES
 from fleetlog.functions import metrics, services
 from fleetlog.functions.text import DEBUG, ERROR, INFO, UNKNOWN, WARN, level
 from fleetlog.functions.timefmt import day_in_zone, local_date, seconds_between
-from fleetlog.operators.sequences import with_previous
+from fleetlog.operators.sequences import distinct_by_bucket, with_previous
 from fleetlog.sources.tables import spread
 
 
@@ -211,17 +211,17 @@ def detect_silent_sources(
     at = F.lit(as_of).cast("timestamp")
     gap_s = gap.total_seconds()
     expected = F.broadcast(expected_sources(hosts, as_of, log_types))
-    instants = (
+    events = (
         logs.where(F.col("log_type").isin(list(log_types)) & (F.col("event_timestamp") <= at))
         .select("hostname", "log_type", "event_timestamp")
-        .distinct()
         .join(expected, ["hostname", "log_type"], "left_semi")
     )
+    instants = distinct_by_bucket(events, ["hostname", "log_type"], local_date(F.col("event_timestamp"), "UTC"))
     prev = with_previous(
         instants,
         keys=["hostname", "log_type"],
         order=["event_timestamp"],
-        bucket=local_date(F.col("event_timestamp"), "UTC"),
+        bucket=None,
         carry=["event_timestamp"],
     )
     inner = prev.where(F.col("has_prev")).select(

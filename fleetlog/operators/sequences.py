@@ -18,11 +18,20 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+def distinct_by_bucket(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """Distinct rows, hash-partitioned by (key, bucket) so ``with_previous`` needs no other shuffle.
+
+    The big side crosses the network once: the distinct and the per-bucket window both
+    accept that partitioning.
+    """
+    return df.withColumn(BUCKET, bucket).repartition(*keys, BUCKET).distinct()
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     carry: Sequence[str],
     prefix: str = "prev_",
 ) -> DataFrame:
@@ -31,9 +40,10 @@ def with_previous(
     Rows are ordered by the ``order`` columns ascending with nulls first; the bucket
     must be monotone in that order (e.g. the day of the first order column).  The first
     row of a key gets nulls, and ``has_prev`` tells such rows apart from a null value.
+    ``bucket`` None means ``df`` already has the bucket column (see ``distinct_by_bucket``).
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    b = df.withColumn(BUCKET, bucket)
+    b = df if bucket is None else df.withColumn(BUCKET, bucket)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     lagged = b.select(
         "*",
@@ -47,7 +57,7 @@ def with_previous(
     carried = last_of_bucket.select(*keys, BUCKET, F.lag("_last").over(w_buckets).alias("_carry"))
     joined = lagged.join(carried, [*keys, BUCKET], "left")
     out = joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in df.columns if c != BUCKET],
         *[
             F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}")
             for c in carry
