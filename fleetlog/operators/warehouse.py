@@ -159,7 +159,9 @@ class Warehouse:
         """
 
         def land(t: str) -> None:
-            part = records.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
+            # REBALANCE lets adaptive execution size the files of each day: a busy day is
+            # split over several writers, quiet days are packed together.
+            part = records.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt").hint("rebalance", "dt")
             part.write.mode("append").partitionBy("dt").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(
                 self.table_path(self.raw_name(t))
             )
@@ -171,7 +173,7 @@ class Warehouse:
         """Bulk-load existing columnar rows into the analytics tables (initial import)."""
 
         def load(t: str) -> None:
-            part = rows.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt")
+            part = rows.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt").hint("rebalance", "dt")
             part.write.mode("append").partitionBy("dt").parquet(self.table_path(self.analytics_name(t)))
             self.repair(self.analytics_name(t))
 

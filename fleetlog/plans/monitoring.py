@@ -38,7 +38,8 @@ def search_logs(
 def build_search_index(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Token index per day, written partitioned by dt and read back."""
     target = target or fresh_dir(spark, "search-index")
-    S.build_search_index(read_table(spark, root, "analytics_logs")).write.partitionBy("dt").parquet(target)
+    index = S.build_search_index(read_table(spark, root, "analytics_logs")).hint("rebalance", "dt")
+    index.write.partitionBy("dt").parquet(target)
     schema = "token string, doc_count bigint, occurrences bigint, dt string"
     return spark.read.schema(schema).parquet(target).select("token", "dt", "doc_count", "occurrences")
 
