@@ -140,53 +140,63 @@ def stream_host_metric_rollup(spark: SparkSession, root: str, sink: str | None =
 SILENCE_OUT = (
     "hostname string, log_type string, silent_from timestamp, silent_until timestamp, gap_seconds double, kind string"
 )
-SILENCE_STATE = "last_final timestamp, pending array<timestamp>"
+SILENCE_STATE = "run_starts array<timestamp>, run_ends array<timestamp>"
 
 
-def _silences(gap_s: float):
-    """Per-source state function: finalised gaps are emitted once, provisional ones replaced.
+def _merge_runs(runs: list, gap: pd.Timedelta) -> list:
+    """Sort intervals and merge those separated by at most ``gap``."""
+    runs = sorted(runs)
+    out = []
+    for start, end in runs:
+        if out and start - out[-1][1] <= gap:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
 
-    State holds the last instant at or before the watermark and the distinct instants
-    after it.  Instants at or before the watermark are final: gaps between them are
-    emitted as ``final`` rows.  Gaps among newer instants are emitted as ``provisional``
-    rows together with a ``mark`` row, and a later batch's mark replaces them.
+
+def _silences(gap_s: float):
+    """Per-source state function over runs of activity.
+
+    State is the source's runs: intervals of instants whose consecutive gaps are at most
+    ``gap``.  Only run boundaries matter for silences, so state grows with the number of
+    silences, not of events, however busy the source.  A silence whose end is at or
+    before the watermark can no longer be split by a later event: it is emitted once as
+    ``final`` and the runs before it leave the state.  Later silences are emitted as
+    ``provisional`` rows with a ``mark`` row; the next batch that touches the source
+    replaces them.
     """
     gap = pd.Timedelta(seconds=gap_s)
 
     def fn(key, pdfs, state):
         host, log_type = key
+        runs = []
         if state.exists:
-            last_final, pending = state.get
-            pending = list(pending or [])
-        else:
-            last_final, pending = None, []
-        new = [pdf["event_timestamp"] for pdf in pdfs]
-        instants = pd.concat([pd.Series(pending, dtype="datetime64[us]")] + [s.astype("datetime64[us]") for s in new]) if new else pd.Series(pending, dtype="datetime64[us]")
-        instants = instants.dropna()
-        if last_final is not None:
-            instants = instants[instants > pd.Timestamp(last_final)]
-        instants = instants.drop_duplicates().sort_values().reset_index(drop=True)
+            starts, ends = state.get
+            runs = [[pd.Timestamp(a), pd.Timestamp(b)] for a, b in zip(starts or [], ends or [])]
+        floor = runs[0][0] if runs else None
+        for pdf in pdfs:
+            ts = pd.to_datetime(pdf["event_timestamp"]).dropna().drop_duplicates()
+            if floor is not None:
+                ts = ts[ts >= floor]  # older instants belong to silences already final
+            runs.extend([[t, t] for t in ts])
+        runs = _merge_runs(runs, gap)
         wm = state.getCurrentWatermarkMs()
         wm_ts = pd.Timestamp(wm, unit="ms") if wm and wm > 0 else None
-        final = instants[instants <= wm_ts] if wm_ts is not None else instants.iloc[0:0]
-        tail = instants[instants > wm_ts] if wm_ts is not None else instants
         rows = []
-
-        def gaps(seq, kind):
-            for a, b in zip(seq[:-1], seq[1:]):
-                if b - a > gap:
-                    rows.append((host, log_type, a, b, (b - a).total_seconds(), kind))
-
-        head = [pd.Timestamp(last_final)] if last_final is not None else []
-        final_seq = head + list(final)
-        gaps(final_seq, "final")
-        anchor = final_seq[-1:] if final_seq else []
-        gaps(anchor + list(tail), "provisional")
+        keep_from = 0
+        for i in range(len(runs) - 1):
+            a, b = runs[i][1], runs[i + 1][0]
+            final = wm_ts is not None and b <= wm_ts
+            rows.append((host, log_type, a, b, (b - a).total_seconds(), "final" if final else "provisional"))
+            if final:
+                keep_from = i + 1
         rows.append((host, log_type, None, None, None, "mark"))
-        new_last = final_seq[-1] if final_seq else None
-        state.update((None if new_last is None else new_last.to_pydatetime(), [t.to_pydatetime() for t in tail]))
-        if len(tail):
-            state.setTimeoutTimestamp(int(tail.iloc[-1].value // 1000) + 1)
+        kept = runs[keep_from:]
+        state.update(([r[0].to_pydatetime() for r in kept], [r[1].to_pydatetime() for r in kept]))
+        if len(kept) > 1:
+            # Provisional silences remain: wake when the watermark passes the last of them.
+            state.setTimeoutTimestamp(int(kept[-1][0].value // 1000) + 1)
         yield pd.DataFrame(rows, columns=["hostname", "log_type", "silent_from", "silent_until", "gap_seconds", "kind"])
 
     return fn

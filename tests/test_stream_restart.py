@@ -83,3 +83,25 @@ def test_replay_dedup_equals_greedy_rule(spark, medium):
             kept.add((r.topic, r.partition, r.offset))
     got = {(r["topic"], r["partition"], r["offset"]) for r in out.collect()}
     assert got == kept
+
+
+def test_silences_survive_restart_and_late_rows(spark):
+    folder = tempfile.mkdtemp(prefix="fleetlog-restart-")
+    schema = "hostname string, log_type string, event_timestamp timestamp"
+    t0 = dt.datetime(2026, 4, 1, tzinfo=UTC)
+    h = dt.timedelta(hours=1)
+    first = spark.createDataFrame([("h1", "auth", t0), ("h1", "auth", t0 + 2 * h), ("h1", "auth", t0 + 20 * h),
+                                   ("h1", "auth", t0 + 20 * h), ("h2", "kern", t0)], schema)
+    # Second delivery: a row inside the first silence splits it, a late repeat, new rows.
+    second = spark.createDataFrame([("h1", "auth", t0 + 9 * h), ("h1", "auth", t0 + 2 * h),
+                                    ("h1", "auth", t0 + 40 * h), ("h2", "kern", t0 + 6 * h)], schema)
+    sink, ckpt = fresh_dir(spark, "restart-sink"), fresh_dir(spark, "restart-ckpt")
+    _write(spark, first, folder, "a.parquet")
+    sinks.run_to_end(sinks.start_keyed(jobs.silent_stretches(_stream(spark, folder, schema)), sink, ckpt, "append"))
+    _write(spark, second, folder, "b.parquet")
+    sinks.run_to_end(sinks.start_keyed(jobs.silent_stretches(_stream(spark, folder, schema)), sink, ckpt, "append"))
+    got = sorted((r["hostname"], r["silent_from"], r["silent_until"]) for r in jobs.read_silences(spark, sink).collect())
+    base = dt.datetime(2026, 4, 1)
+    # h1: 0, 2, 9, 20, 40 hours -> gaps over 6 h: 2-9 (7 h), 9-20 (11 h), 20-40; h2: exactly 6 h is not silence.
+    assert got == [("h1", base + 2 * h, base + 9 * h), ("h1", base + 9 * h, base + 20 * h),
+                   ("h1", base + 20 * h, base + 40 * h)]
