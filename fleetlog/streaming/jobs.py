@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,18 +138,18 @@ def stream_host_metric_rollup(spark: SparkSession, root: str, sink: str | None =
 
 # --- silences per source ------------------------------------------------------------------------
 
-SILENCE_OUT = (
+SILENCE_OUT = "hostname string, log_type string, from_us bigint, until_us bigint, gap_seconds double, kind string"
+SILENCE_SINK = (
     "hostname string, log_type string, silent_from timestamp, silent_until timestamp, gap_seconds double, kind string"
 )
-SILENCE_STATE = "run_starts array<timestamp>, run_ends array<timestamp>"
+SILENCE_STATE = "run_starts array<bigint>, run_ends array<bigint>"
 
 
-def _merge_runs(runs: list, gap: pd.Timedelta) -> list:
-    """Sort intervals and merge those separated by at most ``gap``."""
-    runs = sorted(runs)
+def _merge_runs(runs: list, gap_us: int) -> list:
+    """Sort intervals and merge those separated by at most ``gap_us``."""
     out = []
-    for start, end in runs:
-        if out and start - out[-1][1] <= gap:
+    for start, end in sorted(runs):
+        if out and start - out[-1][1] <= gap_us:
             out[-1][1] = max(out[-1][1], end)
         else:
             out.append([start, end])
@@ -158,46 +159,45 @@ def _merge_runs(runs: list, gap: pd.Timedelta) -> list:
 def _silences(gap_s: float):
     """Per-source state function over runs of activity.
 
-    State is the source's runs: intervals of instants whose consecutive gaps are at most
-    ``gap``.  Only run boundaries matter for silences, so state grows with the number of
-    silences, not of events, however busy the source.  A silence whose end is at or
-    before the watermark can no longer be split by a later event: it is emitted once as
-    ``final`` and the runs before it leave the state.  Later silences are emitted as
-    ``provisional`` rows with a ``mark`` row; the next batch that touches the source
-    replaces them.
+    State is the source's runs: intervals of instants (epoch microseconds) whose
+    consecutive gaps are at most ``gap``.  Only run boundaries matter for silences, so
+    state grows with the number of silences, not of events, however busy the source.  A
+    silence whose end is at or before the watermark can no longer be split by a later
+    event: it is emitted once as ``final`` and the runs before it leave the state.  Later
+    silences are emitted as ``provisional`` rows with a ``mark`` row; the next batch that
+    touches the source replaces them.
     """
-    gap = pd.Timedelta(seconds=gap_s)
+    gap_us = int(gap_s * 1_000_000)
 
     def fn(key, pdfs, state):
         host, log_type = key
         runs = []
         if state.exists:
             starts, ends = state.get
-            runs = [[pd.Timestamp(a), pd.Timestamp(b)] for a, b in zip(starts or [], ends or [])]
+            runs = [[int(a), int(b)] for a, b in zip(starts or [], ends or [])]
         floor = runs[0][0] if runs else None
         for pdf in pdfs:
-            ts = pd.to_datetime(pdf["event_timestamp"]).dropna().drop_duplicates()
+            ts = pdf["t_us"].dropna().astype("int64").drop_duplicates()
             if floor is not None:
                 ts = ts[ts >= floor]  # older instants belong to silences already final
-            runs.extend([[t, t] for t in ts])
-        runs = _merge_runs(runs, gap)
-        wm = state.getCurrentWatermarkMs()
-        wm_ts = pd.Timestamp(wm, unit="ms") if wm and wm > 0 else None
+            runs.extend([[int(t), int(t)] for t in ts])
+        runs = _merge_runs(runs, gap_us)
+        wm_us = state.getCurrentWatermarkMs() * 1000
         rows = []
         keep_from = 0
         for i in range(len(runs) - 1):
             a, b = runs[i][1], runs[i + 1][0]
-            final = wm_ts is not None and b <= wm_ts
-            rows.append((host, log_type, a, b, (b - a).total_seconds(), "final" if final else "provisional"))
+            final = wm_us > 0 and b <= wm_us
+            rows.append((host, log_type, a, b, (b - a) / 1_000_000, "final" if final else "provisional"))
             if final:
                 keep_from = i + 1
         rows.append((host, log_type, None, None, None, "mark"))
         kept = runs[keep_from:]
-        state.update(([r[0].to_pydatetime() for r in kept], [r[1].to_pydatetime() for r in kept]))
+        state.update(([r[0] for r in kept], [r[1] for r in kept]))
         if len(kept) > 1:
             # Provisional silences remain: wake when the watermark passes the last of them.
-            state.setTimeoutTimestamp(int(kept[-1][0].value // 1000) + 1)
-        yield pd.DataFrame(rows, columns=["hostname", "log_type", "silent_from", "silent_until", "gap_seconds", "kind"])
+            state.setTimeoutTimestamp(kept[-1][0] // 1000 + 1)
+        yield pd.DataFrame(rows, columns=["hostname", "log_type", "from_us", "until_us", "gap_seconds", "kind"])
 
     return fn
 
@@ -205,17 +205,25 @@ def _silences(gap_s: float):
 def silent_stretches(raw: DataFrame, gap: _dt.timedelta = _dt.timedelta(hours=6),
                      delay: _dt.timedelta = _dt.timedelta(hours=36)) -> DataFrame:
     """Stretches longer than ``gap`` between consecutive distinct instants of each source."""
-    events = raw.select("hostname", "log_type", "event_timestamp").withWatermark(
+    events = raw.select("hostname", "log_type", "event_timestamp", F.unix_micros("event_timestamp").alias("t_us")).withWatermark(
         "event_timestamp", f"{int(delay.total_seconds())} seconds"
     )
-    return events.groupBy("hostname", "log_type").applyInPandasWithState(
+    out = events.groupBy("hostname", "log_type").applyInPandasWithState(
         _silences(gap.total_seconds()), SILENCE_OUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return out.select(
+        "hostname",
+        "log_type",
+        F.timestamp_micros("from_us").alias("silent_from"),
+        F.timestamp_micros("until_us").alias("silent_until"),
+        "gap_seconds",
+        "kind",
+    )
 
 
 def read_silences(spark: SparkSession, sink: str) -> DataFrame:
     """Final rows of every batch plus the provisional rows of each source's latest batch."""
-    rows = spark.read.schema(f"{SILENCE_OUT}, batch_id bigint").parquet(sink)
+    rows = spark.read.schema(f"{SILENCE_SINK}, batch_id bigint").parquet(sink)
     latest = rows.where(F.col("kind") == "mark").groupBy("hostname", "log_type").agg(F.max("batch_id").alias("batch_id"))
     provisional = rows.where(F.col("kind") == "provisional").join(latest, ["hostname", "log_type", "batch_id"], "left_semi")
     cols = ["hostname", "log_type", "silent_from", "silent_until", "gap_seconds"]
@@ -237,25 +245,34 @@ REPLAY_COLUMNS = "topic string, partition int, offset bigint, broker_ts timestam
 
 
 def _first_within(horizon_s: float):
-    """Per value: keep a record unless a kept record with that value is at most ``horizon`` older."""
-    horizon = pd.Timedelta(seconds=horizon_s)
+    """Per value: keep a record unless a kept record with that value is at most ``horizon`` older.
+
+    Times arrive as epoch microseconds (``t_us``), so neither ordering nor state depends
+    on the session time zone.
+    """
+    step = int(horizon_s * 1_000_000)
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        last = pd.Timestamp(state.get[0]) if state.exists else None
+        last = int(state.get[0]) if state.exists else None
         batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.sort_values(["broker_ts", "topic", "partition", "offset"], kind="mergesort")
-        keep = []
-        for ts in batch["broker_ts"]:
-            ts = pd.Timestamp(ts)
-            ok = last is None or ts - last > horizon
-            keep.append(ok)
-            if ok:
-                last = ts
-        state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(int((last + horizon).value // 1000) + 1)
+        batch = batch.sort_values(["t_us", "topic", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+        times = batch["t_us"].to_numpy(dtype="int64")
+        # Jump from kept record to kept record: the next one kept is the first strictly
+        # more than the horizon after the last kept, so the work grows with the kept
+        # records, not with the repeats in between.
+        keep = np.zeros(len(times), dtype=bool)
+        i = 0 if last is None else int(np.searchsorted(times, last + step, side="right"))
+        while i < len(times):
+            keep[i] = True
+            i = int(np.searchsorted(times, times[i] + step, side="right"))
+        if keep.any():
+            last = int(times[np.flatnonzero(keep)[-1]])
+        if last is not None:
+            state.update((last,))
+            state.setTimeoutTimestamp((last + step) // 1000 + 1)
         yield batch[keep][["topic", "partition", "offset", "broker_ts", "value"]]
 
     return fn
@@ -268,14 +285,16 @@ def replay_dedup(records: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hour
     expires once the watermark passes that time plus the horizon.
     """
     secs = int(horizon.total_seconds())
-    keyed = records.withColumn("key", F.coalesce(F.col("value"), F.lit("\u0000null")))
+    keyed = records.withColumn("key", F.coalesce(F.col("value"), F.lit("\u0000null"))).withColumn(
+        "t_us", F.unix_micros("broker_ts")
+    )
     return (
         keyed.withWatermark("broker_ts", f"{secs} seconds")
         .groupBy("key")
         .applyInPandasWithState(
             _first_within(horizon.total_seconds()),
             REPLAY_COLUMNS,
-            "last_kept timestamp",
+            "last_kept_us bigint",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
