@@ -13,7 +13,10 @@ from fleetlog.llm import spans
 from fleetlog.llm.documents import identified
 from fleetlog.llm.sketch import sketch_items
 
-_FOUND = "gram long, hash long, doc long, version int, start int, end int, known boolean"
+# ``place`` holds the first word's index in its high half and the version in its low half: these
+# rows are most of what is shuffled.  Only ranges known to be repeats have an ``end``.
+_FOUND = "hash long, gram int, doc long, place long, end int"
+_VERSION = 0xFFFFFFFF
 
 
 def _windows(texts: spans.Texts, values: np.ndarray, window: int, gram: int):
@@ -39,7 +42,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 10, wi
 
     A count-min sketch first counts, for each window, its gram with the smallest hash.  That
     gram occurs wherever the window does, so the sketch never underestimates a window.  The
-    second pass groups only windows that the sketch estimates as repeated, by 128 bits of
+    second pass groups only windows that the sketch estimates as repeated, by 96 bits of
     hash, and keeps the earliest.  Of equal windows in one batch only the first is sent on,
     so a passage that a third of the corpus shares makes one row per batch, not per document.
 
@@ -71,12 +74,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 10, wi
                 yield _settle(*(np.concatenate(x) for x in zip(*parts)), doc, version, window)
 
     found = rows.select("doc", "version", "text").mapInArrow(candidates, _FOUND)
-    same = Window.partitionBy("hash", "gram")
-    earliest = F.min(F.struct("doc", "start")).over(same)
-    repeated = found.withColumn("earliest", earliest).where("known or struct(doc, start) > earliest")
-    ranges = repeated.groupBy("doc", "version").agg(
-        F.collect_list(F.when(~F.col("known"), F.col("start"))).alias("single"),
-        F.collect_list(F.when(F.col("known"), F.struct("start", "end"))).alias("runs"),
+    earliest = F.min(F.struct("doc", "place")).over(Window.partitionBy("hash", "gram"))
+    start = F.expr("cast(shiftright(place, 32) AS int)")
+    repeated = found.withColumn("earliest", earliest).where(
+        "end IS NOT NULL OR doc > earliest.doc OR shiftright(place, 32) > shiftright(earliest.place, 32)"
+    )
+    ranges = repeated.groupBy("doc", F.col("place").bitwiseAND(F.lit(_VERSION)).alias("version")).agg(
+        F.collect_list(F.when(F.isnull("end"), start)).alias("single"),
+        F.collect_list(F.when(F.isnotnull("end"), F.struct(start.alias("start"), "end"))).alias("runs"),
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +106,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 10, wi
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (
-        rows.join(ranges, ["doc", "version"], "left")
+        rows.withColumn("version", F.col("version").cast("long").bitwiseAND(F.lit(_VERSION)))
+        .join(ranges, ["doc", "version"], "left")
         .select("doc_id", "text", "single", "runs")
         .mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
     )
@@ -126,17 +132,16 @@ def _settle(gram, whole, owner, start, doc, version, window) -> pa.RecordBatch:
     own, begin, end = o[head], s[head], s[tail] + window
     sent, at = np.flatnonzero(send), owner[send]
     salt = spans.mix(np.arange(len(own), dtype=np.uint64) + doc[own].astype(np.uint64) * np.uint64(1 << 20))
+    place = np.r_[start[sent], begin] << 32 | np.r_[version[at], version[own]].astype(np.int64) & _VERSION
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.r_[gram[sent], salt].astype(np.uint64).view(np.int64)),
             pa.array(np.r_[whole[sent], salt].astype(np.uint64).view(np.int64)),
+            pa.array((np.r_[gram[sent], salt].astype(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
             pa.array(np.r_[doc[at], doc[own]]),
-            pa.array(np.r_[version[at], version[own]]),
-            pa.array(np.r_[start[sent], begin].astype(np.int32)),
-            pa.array(np.r_[start[sent] + window, end].astype(np.int32)),
-            pa.array(np.r_[np.zeros(len(sent), bool), np.ones(len(own), bool)]),
+            pa.array(place),
+            pa.array(np.r_[np.zeros(len(sent), np.int32), end.astype(np.int32)], mask=np.r_[np.ones(len(sent), bool), np.zeros(len(own), bool)]),
         ],
-        ["gram", "hash", "doc", "version", "start", "end", "known"],
+        ["hash", "gram", "doc", "place", "end"],
     )
 
 
