@@ -17,7 +17,7 @@ from fleetlog.llm.sketch import sketch_items
 # About so many suffixes of one name are compared together in a task's memory.
 TOGETHER = 20_000
 
-_SUFFIXES = "name long, area long, copies int, doc long, version int, start int, count int, body binary"
+_SUFFIXES = "name long, area long, copies int, doc long, version int, start int, end int, body binary"
 _REPEATS = "name long, hash long, weight int, doc long, version int, start int, end int"
 
 
@@ -61,7 +61,7 @@ def drop_copied_text(
     3. Otherwise Spark sorts the suffixes by name, spilling to disk, and the strings that
        contain each one are induced from it and compared within its name.
 
-    Equal areas in one batch travel as one row.  A name with more than ``together``
+    Of equal areas in one batch only the first is sent on.  A name with more than ``together``
     surroundings is compared in several groups, and what these find is summed by string, so
     no group outgrows a task.
 
@@ -82,55 +82,49 @@ def drop_copied_text(
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, version = (batch.column(c).to_numpy() for c in ("doc", "version"))
+            held, parts = [], []
             for texts in spans.pieces(batch.column("text")):
                 s = _Sampled(texts, values, length, prefix)
                 may = np.flatnonzero(sketch.value.passes(s.names))
-                if not len(may):
-                    continue
-                start, count = s.start[may], s.count[may]
-                end = start + count + length - 1
-                area = spans.range_hashes(s.data, start, end)
-                own = s.owner[may] + texts.first
-                order = np.lexsort((area, s.names[may]))
-                name, area = s.names[may][order], area[order]
-                start, count, end, own = start[order], count[order], end[order], own[order]
-                new = np.r_[True, (name[1:] != name[:-1]) | (area[1:] != area[:-1])]
-                copies = np.diff(np.r_[np.flatnonzero(new), len(name)])[np.cumsum(new) - 1]
-                # an area copied within the batch is settled; one row of it still tells the others
-                body = [bytes(texts.data[a:b]) if n else None for a, b, n in zip(start, end, new)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(name.view(np.int64)),
-                        pa.array(area.view(np.int64)),
-                        pa.array(np.where(new, np.minimum(copies, 2), 0).astype(np.int32)),
-                        pa.array(doc[own]),
-                        pa.array(version[own]),
-                        pa.array((start - texts.offsets[own - texts.first]).astype(np.int32)),
-                        pa.array(count.astype(np.int32)),
-                        pa.array(body, pa.binary()),
-                    ],
-                    ["name", "area", "copies", "doc", "version", "start", "count", "body"],
-                )
+                if len(may):
+                    start, end = s.start[may], s.start[may] + s.count[may] + length - 1
+                    area = spans.range_hashes(s.data, start, end)
+                    row = s.owner[may] + texts.first
+                    parts.append((s.names[may], area, row, start, end, texts.offsets[s.owner[may]], np.full(len(may), len(held))))
+                    held.append(texts.data)
+            if parts:
+                yield _first_copies(*(np.concatenate(x) for x in zip(*parts)), held, batch)
 
     path = fresh_dir(spark, "suffixes")
-    rows.select("doc", "version", "text").mapInArrow(suffixes, _SUFFIXES).write.parquet(path)
+    sampled = rows.select("doc", "version", "text").mapInArrow(suffixes, _SUFFIXES)
+    sampled.write.option("compression", "zstd").parquet(path)
     table = spark.read.schema(_SUFFIXES).parquet(path)
     named = (
-        table.groupBy("name")
+        table.where("copies > 0").groupBy("name")
         .agg(
             F.sum("copies").alias("total"),
             (F.min("area") != F.max("area")).alias("mixed"),
-            F.ceil(F.sum(F.signum("copies")) / together).alias("groups"),
+            F.ceil(F.count("*") / together).alias("groups"),
         )
         .where("total > 1")
     )
-    place = ["doc", "version", "start", (F.col("start") + F.col("count") + F.lit(length - 1)).alias("end")]
-    settled = table.where("copies != 1").select(*place)
+    place = ["doc", "version", "start", "end"]
+    settled = table.where("copies = 0").select(*place)
     alike = table.where("copies = 1").join(named.where("not mixed"), "name", "left_semi").select(*place)
+    mixed = named.where("mixed").select("name", "groups")
+    # the rows carry text: a filter of fixed size keeps most of them out of the join
+    chosen = spark.sparkContext.broadcast(
+        sketch_items(mixed.select("name"), lambda b: b.column("name").to_numpy().view(np.uint64), least=1, width_bits=width_bits)
+    )
+
+    def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chosen.value.passes(batch.column("name").to_numpy().view(np.uint64))))
+
     compared = (
         table.where("copies > 0")
-        .join(named.where("mixed").select("name", "groups"), "name")
+        .mapInArrow(passing, _SUFFIXES)
+        .join(mixed, "name")
         .selectExpr("name", "pmod(area, groups) AS slot", "groups > 1 AS several", "copies", "doc", "version", "start", "body")
         .repartition("name", "slot")
         .sortWithinPartitions("name", "slot")
@@ -173,6 +167,37 @@ def drop_copied_text(
     )
 
 
+def _first_copies(name, area, row, start, end, offset, piece, held: list[np.ndarray], batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One suffix row for each distinct area in a batch, and ranges of areas copied within it.
+
+    Suffix rows count one or two copies; range rows, which need no comparison, count none.
+    """
+    order = np.lexsort((area, name))
+    new = np.flatnonzero(np.r_[True, (name[order[1:]] != name[order[:-1]]) | (area[order[1:]] != area[order[:-1]])])
+    copies = np.diff(np.r_[new, len(order)])
+    one = order[new]
+    known = np.sort(order[np.repeat(copies > 1, copies)])  # in the order of rows and starts
+    begin, stop = start[known] - offset[known], end[known] - offset[known]
+    head = np.flatnonzero(np.r_[True, (row[known[1:]] != row[known[:-1]]) | (begin[1:] > stop[:-1])][: len(known)])
+    tail = np.r_[head[1:], len(known)][: len(head)] - 1
+    own = pa.array(np.r_[row[one], row[known[head]]])
+    none = np.zeros(len(head), np.int64)
+    body = [held[p][a:b].tobytes() for p, a, b in zip(piece[one].tolist(), start[one].tolist(), end[one].tolist())]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.r_[name[one].view(np.int64), none]),
+            pa.array(np.r_[area[one].view(np.int64), none]),
+            pa.array(np.r_[np.minimum(copies, 2), none].astype(np.int32)),
+            batch.column("doc").take(own),
+            batch.column("version").take(own),
+            pa.array(np.r_[start[one] - offset[one], begin[head]].astype(np.int32)),
+            pa.array(np.r_[end[one] - offset[one], stop[tail]].astype(np.int32)),
+            pa.array(body + [None] * len(head), pa.binary()),
+        ],
+        ["name", "area", "copies", "doc", "version", "start", "end", "body"],
+    )
+
+
 def _compare(batches: Iterable[pa.RecordBatch], values: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
     """Compare the strings around the suffixes of each group; groups follow one another."""
     rest = None
