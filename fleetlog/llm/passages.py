@@ -69,7 +69,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 10, wi
             for texts in spans.pieces(batch.column("text")):
                 begin, owner, whole, low, _, first = _windows(texts, values, window, gram)
                 may = np.flatnonzero(sketch.value.passes(low))
-                parts.append((low[may], whole[may], owner[may] + texts.first, begin[may] - first[owner[may]]))
+                start = (begin[may] - first[owner[may]]).astype(np.int32)
+                parts.append((low[may], whole[may], (owner[may] + texts.first).astype(np.int32), start))
             if parts:
                 yield _settle(*(np.concatenate(x) for x in zip(*parts)), doc, version, window)
 
@@ -115,11 +116,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20, gram: int = 10, wi
 
 def _settle(gram, whole, owner, start, doc, version, window) -> pa.RecordBatch:
     """Of equal windows in a batch, the earliest as a row to compare and the rest as known ranges."""
-    order = np.lexsort((start, version[owner], doc[owner], whole))
+    rank = np.unique(doc, return_inverse=True)[1].astype(np.int32)
+    order = np.lexsort((start, rank[owner], whole))
     gram, whole, owner, start = gram[order], whole[order], owner[order], start[order]
     new = np.r_[True, (whole[1:] != whole[:-1]) | (gram[1:] != gram[:-1])][: len(whole)]
     lead = np.flatnonzero(new)[np.cumsum(new) - 1] if len(new) else new
-    later = (doc[owner] > doc[owner[lead]]) | (start > start[lead])
+    later = (rank[owner] > rank[owner[lead]]) | (start > start[lead])
     alike = ~new & ~later
     alike[1:] &= version[owner[1:]] == version[owner[:-1]]
     send = ~later & ~alike
@@ -132,7 +134,7 @@ def _settle(gram, whole, owner, start, doc, version, window) -> pa.RecordBatch:
     own, begin, end = o[head], s[head], s[tail] + window
     sent, at = np.flatnonzero(send), owner[send]
     salt = spans.mix(np.arange(len(own), dtype=np.uint64) + doc[own].astype(np.uint64) * np.uint64(1 << 20))
-    place = np.r_[start[sent], begin] << 32 | np.r_[version[at], version[own]].astype(np.int64) & _VERSION
+    place = np.r_[start[sent], begin].astype(np.int64) << 32 | np.r_[version[at], version[own]].astype(np.int64) & _VERSION
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.r_[whole[sent], salt].astype(np.uint64).view(np.int64)),

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Texts are processed in pieces of about this many bytes, which bounds a task's memory;
 # one longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
