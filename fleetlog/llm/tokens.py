@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import os
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Characters of text whose words are merged together, and words a worker remembers.
-TOGETHER_CHARS = 2_000_000
+TOGETHER_CHARS = 6_000_000
 REMEMBERED = 300_000
 
 
@@ -39,11 +40,14 @@ class Tokenizer:
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
         self.bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, np.int64)
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
-        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.sides = [(ids[a], ids[b]) for a, b in pairs]
+        keys = np.array([a << 32 | b for a, b in self.sides], np.int64)
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
         self.merged = [ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
@@ -51,6 +55,12 @@ class Tokenizer:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.known: dict[str, bytes | None] = {}
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of tokens, or -1; marks below zero are no tokens."""
+        keys = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.by_key[at], -1)
+
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, packed as little-endian unsigned 32-bit integers.
 
@@ -59,37 +69,51 @@ class Tokenizer:
         pairs that a merge makes are extended.  A merge only makes pairs of higher rank, so
         one ascending pass gives what merging each word by itself does.
         """
-        token = [t for w in words for t in (*map(self.byte_ids.__getitem__, w), -1)]
-        after = list(range(1, len(token) + 1))
-        before = list(range(-1, len(token) - 1))
-        where: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(token, token[1:])):
-            rank = self.ranks.get(pair)
-            if rank is not None:
-                where.setdefault(rank, []).append(at)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        token = np.full(len(data) + len(words) + 1, -1, np.int64)
+        token[np.arange(len(data)) + np.repeat(np.arange(len(words)), lengths)] = self.byte_ids[data]
+        after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        after[-1] = len(token) - 1
+        rank = self._rank(token[:-1], token[1:])
+        at = np.argsort(rank, kind="stable")
+        at = at[np.searchsorted(rank[at], 0) :]
+        heads = np.flatnonzero(np.r_[True, np.diff(rank[at]) > 0][: len(at)])
+        where: dict[int, list[int]] = {int(rank[x[0]]): x.tolist() for x in np.split(at, heads[1:]) if len(x)}
         active = list(where)
         heapq.heapify(active)
-        sides = list(self.ranks)
         while active:
-            rank = heapq.heappop(active)
-            left, right = sides[rank]
-            new = self.merged[rank]
-            for at in sorted(where.pop(rank)):
-                to = after[at]
-                if token[at] != left or token[to] != right:
-                    continue  # an earlier merge took one of the two
-                token[at], token[to] = new, -2
-                after[at] = after[to]
-                before[after[to]] = at
-                for spot, pair in ((before[at], (token[before[at]], new)), (at, (new, token[after[at]]))):
-                    made = self.ranks.get(pair)
-                    if made is not None:
-                        if made not in where:
-                            where[made] = []
-                            heapq.heappush(active, made)
-                        where[made].append(spot)
-        left = np.array(token, np.int64)
-        left = left[left != -2]
+            now = heapq.heappop(active)
+            left, right = self.sides[now]
+            at = np.array(where.pop(now))
+            at.sort()
+            at = at[np.r_[True, at[1:] != at[:-1]]]
+            to = after[at]
+            at = at[(token[at] == left) & (token[to] == right)]  # else an earlier merge took one of the two
+            if left == right and len(at) > 1:  # in a run of one token, every other position starts a pair
+                free, chosen = -1, []
+                for x, y in zip(at.tolist(), after[at].tolist()):
+                    if x != free:
+                        chosen.append(x)
+                        free = y
+                at = np.array(chosen)
+            if not len(at):
+                continue
+            new, to = self.merged[now], after[at]
+            token[at], token[to] = new, -2
+            beyond = after[to]
+            after[at] = beyond
+            before[beyond] = at
+            spots = np.concatenate([before[at], at])
+            made = self._rank(token[spots], token[after[spots]])
+            real = made >= 0
+            for r, spot in zip(made[real].tolist(), spots[real].tolist()):
+                if r not in where:
+                    where[r] = []
+                    heapq.heappush(active, r)
+                where[r].append(spot)
+        token = token[:-1]
+        left = token[token != -2]
         ends = np.flatnonzero(left == -1)
         packed = left.astype("<u4").tobytes()
         return [packed[4 * (a + 1) : 4 * b] for a, b in zip([-1, *ends[:-1].tolist()], ends.tolist())]
@@ -100,17 +124,26 @@ class Tokenizer:
         A chunk that is a lone space or ends in white space is no unit by itself: it is
         remembered as None.
         """
-        words: dict[str, None] = {}
-        parts = {}
+        whole = []
         for chunk in chunks:
-            if chunk.isspace() or chunk[-1].isspace():
+            if chunk[-1].isspace():
                 self.known[chunk] = None
             else:
-                parts[chunk] = SPLIT.findall(chunk)
-                words.update(dict.fromkeys(parts[chunk]))
-        ids = dict(zip(words, self.merge([w.encode() for w in words])))
-        for chunk, split in parts.items():
-            self.known[chunk] = b"".join(map(ids.__getitem__, split))
+                whole.append(chunk)
+        # chunks that start at a space can be split in one go; a text's first word may start without
+        bare = [c for c in whole if c[0] != " "]
+        whole = [c for c in whole if c[0] == " "]
+        split = SPLIT.findall("".join(whole))
+        for chunk in bare:
+            split += SPLIT.findall(chunk)
+        whole += bare
+        words = list(dict.fromkeys(split))
+        ids = dict(zip(words, self.merge([w.encode() for w in words]))) if words else {}
+        ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
+        last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, whole), np.int64, len(whole)))) + 1
+        coded = list(map(ids.__getitem__, split))
+        for chunk, x, y in zip(whole, [0, *last.tolist()], last.tolist()):
+            self.known[chunk] = coded[x] if y - x == 1 else b"".join(coded[x:y])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text.
@@ -123,20 +156,23 @@ class Tokenizer:
         if len(self.known) + len(chunks) > REMEMBERED:
             self.known.clear()
         self._learn(chunks - self.known.keys())
-        out, loose = [], {}
+        # white space in a row: such a piece is split as a whole
+        loose = {
+            id(piece): SPLIT.findall("".join(piece))
+            for pieces in cut for piece in pieces if isinstance(piece, list) and None in map(self.known.__getitem__, piece)
+        }
+        words = list(dict.fromkeys(chain.from_iterable(loose.values())))
+        ids = dict(zip(words, self.merge([w.encode() for w in words]))) if words else {}
+        out = []
         for pieces in cut:
-            done = []
+            done: list[bytes] = []
             for piece in pieces:
                 if isinstance(piece, int):
                     done.append(piece.to_bytes(4, "little"))
-                    continue
-                found = [self.known[c] for c in piece]
-                if None in found:  # white space in a row: split the whole piece at once
-                    split = SPLIT.findall("".join(piece))
-                    new = [w for w in dict.fromkeys(split) if w not in loose]
-                    loose |= zip(new, self.merge([w.encode() for w in new]))
-                    found = [loose[w] for w in split]
-                done += found
+                elif split := loose.get(id(piece)):
+                    done += map(ids.__getitem__, split)
+                else:
+                    done += map(self.known.__getitem__, piece)
             out.append(b"".join(done))
         return out
 
@@ -182,6 +218,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(path)
+        gc.disable()  # many small lists and no cycles: collecting them would take a third of the time
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             at = 0
@@ -193,6 +230,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                 ids = pa.array(bpe.encode(texts[at:to]), pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, to - at), ids], ["doc_id", "ids"])
                 at = to
+        gc.enable()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
