@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
-_LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
+_LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]++|\\.)*+"'
 _LABELS = r"\{(?:" + _LABEL + r"(?:," + _LABEL + r")*,?)?\}"
 _VALUE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]Inf"
 _BLANKS = r"[ \t]+"
 
 # name, optional label block, blanks, value, optional blanks and integer milliseconds.
 SAMPLE_RE = (
-    r"^(" + _NAME + r")(" + _LABELS + r")?" + _BLANKS + r"(" + _VALUE + r")(?:" + _BLANKS + r"(-?[0-9]+))?$"
+    r"^(" + _NAME + r")(" + _LABELS + r")?" + _BLANKS + r"(" + _VALUE + r")(?:" + _BLANKS + r"(-?[0-9]+))?\z"
 )
-LABEL_PAIR_RE = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+LABEL_PAIR_RE = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]++|\\.)*+)"'
 
 
 def is_skipped(line: Column) -> Column:
@@ -27,6 +27,12 @@ def is_sample(line: Column) -> Column:
     return line.rlike(SAMPLE_RE)
 
 
+def is_instant(millis: Column) -> Column:
+    """Whether the optional millisecond text is absent or an instant before the year 10000."""
+    value = millis.try_cast("long")
+    return F.coalesce(millis == "", F.lit(True)) | F.coalesce(F.abs(value) < 253_402_300_800_000, F.lit(False))
+
+
 def _unescape(text: Column) -> Column:
     """Undo the exposition escapes ``\\"``, ``\\\\`` and ``\\n`` in one left-to-right pass."""
     pieces = F.regexp_extract_all(text, F.lit(r"(?s)\\.|[^\\]+|\\"), 0)
@@ -41,6 +47,13 @@ def _unescape(text: Column) -> Column:
     )
 
 
+def _labels(keys: Column, values: Column) -> Column:
+    """A map of the labels; of a repeated key the last value counts."""
+    pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
+    later = lambda i: F.slice(keys, i + 2, F.size(keys))
+    return F.map_from_entries(F.filter(pairs, lambda p, i: ~F.array_contains(later(i), p["key"])))
+
+
 def sample_parts(name: Column, keys: Column, raw_values: Column, value_text: Column, millis: Column,
                  scraped_at: Column, instance: Column) -> dict[str, Column]:
     """ts, hostname, metric, labels and value from the already extracted parts of a sample line."""
@@ -51,10 +64,10 @@ def sample_parts(name: Column, keys: Column, raw_values: Column, value_text: Col
         .otherwise(value_text.cast("double"))
     )
     return {
-        "ts": F.when(F.coalesce(millis, F.lit("")) != "", F.timestamp_millis(millis.cast("long"))).otherwise(scraped_at),
+        "ts": F.when(F.coalesce(millis, F.lit("")) != "", F.timestamp_millis(millis.try_cast("long"))).otherwise(scraped_at),
         "hostname": F.when(F.instr(instance, ":") > 0, F.regexp_extract(instance, r"^(.*):[^:]*$", 1)).otherwise(instance),
         "metric": name,
-        "labels": F.map_from_arrays(keys, F.transform(raw_values, _unescape)),
+        "labels": _labels(keys, F.transform(raw_values, _unescape)),
         "value": value,
     }
 

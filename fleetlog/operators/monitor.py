@@ -34,7 +34,8 @@ def level_counts(logs: DataFrame) -> DataFrame:
 def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     """Every scrape line with its parse: ``status`` is ``sample``, ``skipped`` or ``rejected``.
 
-    A line whose labels repeat a key is rejected rather than guessed at.  The match and
+    Of a repeated label key the last value counts.  A time that no timestamp can hold makes
+    the line a reject.  The match and
     each regex group are separate projections, so every expression runs once per line.
     """
     line = F.col("line")
@@ -50,7 +51,7 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     )
     status = (
         F.when(line.isNull() | metrics.is_skipped(line), F.lit("skipped"))
-        .when(F.col("_m") & (F.size(F.array_distinct("_keys")) == F.size("_keys")), F.lit("sample"))
+        .when(F.col("_m") & metrics.is_instant(F.col("_g4")), F.lit("sample"))
         .otherwise(F.lit("rejected"))
     )
     staged = pairs.withColumn("status", status)

@@ -211,15 +211,16 @@ class Warehouse:
                 self.promote_partition(log_type, d)
 
     def overwrite_days(self, table: str, rows: DataFrame) -> None:
-        """Replace exactly the days present in ``rows`` (dynamic partition overwrite), by position."""
+        """Replace exactly the days present in ``rows`` of a columnar table.
+
+        The overwrite mode belongs to this write alone, so writes from other threads and the
+        session's own setting never meet it.
+        """
         cols = self.spark.table(table).columns
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            rows.select(*cols).write.insertInto(table, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        writer = rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("dt").parquet(self.table_path(table))
+        self.repair(table)
+        self.spark.catalog.refreshTable(table)
 
     def append_rows(self, table: str, rows: DataFrame) -> None:
         cols = self.spark.table(table).columns

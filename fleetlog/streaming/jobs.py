@@ -29,11 +29,14 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files: int
     """A table of the folder as a file stream (the schema is taken from the table itself)."""
     if name not in KNOWN_TABLES:
         raise ValueError(f"unknown table {name!r}")
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{root}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)  # a stream reads folders only
 
 
 # --- staged rows per log type and day ------------------------------------------------------
@@ -60,18 +63,16 @@ def stream_staging_counts(spark: SparkSession, root: str, sink: str | None = Non
 ERROR_MONITOR_SCHEMA = "window_start timestamp, program string, window_end timestamp, error_count bigint, warn_count bigint"
 
 
-def error_monitor(raw: DataFrame, width: _dt.timedelta = _dt.timedelta(minutes=5),
-                  delay: _dt.timedelta = _dt.timedelta(hours=36)) -> DataFrame:
+def error_monitor(raw: DataFrame, width: _dt.timedelta = _dt.timedelta(minutes=5)) -> DataFrame:
     """Error and warning counts per program in epoch-aligned tumbling windows.
 
-    The watermark lets Spark drop a window's state once no row can still arrive for it;
-    ``delay`` covers the latest collection seen in the fleet (36 hours).
+    There is no watermark: a row counts however late it arrives.  State holds one row per
+    window and program, as the result does.
     """
     secs = int(width.total_seconds())
     interesting = raw.where(is_error(F.col("severity")) | is_warning(F.col("severity")))
     return (
-        interesting.withWatermark("event_timestamp", f"{int(delay.total_seconds())} seconds")
-        .groupBy(F.window("event_timestamp", f"{secs} seconds").alias("w"), "program")
+        interesting.groupBy(F.window("event_timestamp", f"{secs} seconds").alias("w"), "program")
         .agg(
             F.count_if(is_error(F.col("severity"))).alias("error_count"),
             F.count_if(is_warning(F.col("severity"))).alias("warn_count"),
@@ -122,11 +123,10 @@ ROLLUP_SCHEMA = (
 )
 
 
-def metric_rollup(scrapes: DataFrame, width: _dt.timedelta = _dt.timedelta(hours=1),
-                  delay: _dt.timedelta = _dt.timedelta(hours=36)) -> DataFrame:
-    """The host dashboard rollup over a stream of scrape lines."""
+def metric_rollup(scrapes: DataFrame, width: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
+    """The host dashboard rollup over a stream of scrape lines; late lines count too."""
     samples = M.load_metric_samples(scrapes).where(metrics.is_finite(F.col("value")))
-    return M.host_metric_rollup(samples.withWatermark("ts", f"{int(delay.total_seconds())} seconds"), width)
+    return M.host_metric_rollup(samples, width)
 
 
 def stream_host_metric_rollup(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -161,11 +161,9 @@ def _silences(gap_s: float):
 
     State is the source's runs: intervals of instants (epoch microseconds) whose
     consecutive gaps are at most ``gap``.  Only run boundaries matter for silences, so
-    state grows with the number of silences, not of events, however busy the source.  A
-    silence whose end is at or before the watermark can no longer be split by a later
-    event: it is emitted once as ``final`` and the runs before it leave the state.  Later
-    silences are emitted as ``provisional`` rows with a ``mark`` row; the next batch that
-    touches the source replaces them.
+    state grows with the number of silences, not of events, however busy the source.  An
+    event may split a silence however late it arrives, so every batch that touches a source
+    writes its silences anew, with a ``mark`` row; readers take the latest.
     """
     gap_us = int(gap_s * 1_000_000)
 
@@ -175,41 +173,24 @@ def _silences(gap_s: float):
         if state.exists:
             starts, ends = state.get
             runs = [[int(a), int(b)] for a, b in zip(starts or [], ends or [])]
-        floor = runs[0][0] if runs else None
         for pdf in pdfs:
             ts = pdf["t_us"].dropna().astype("int64").drop_duplicates()
-            if floor is not None:
-                ts = ts[ts >= floor]  # older instants belong to silences already final
-            runs.extend([[int(t), int(t)] for t in ts])
-        runs = _merge_runs(runs, gap_us)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        rows = []
-        keep_from = 0
-        for i in range(len(runs) - 1):
-            a, b = runs[i][1], runs[i + 1][0]
-            final = wm_us > 0 and b <= wm_us
-            rows.append((host, log_type, a, b, (b - a) / 1_000_000, "final" if final else "provisional"))
-            if final:
-                keep_from = i + 1
+            runs = _merge_runs(runs + [[int(t), int(t)] for t in ts], gap_us)
+        rows = [
+            (host, log_type, a[1], b[0], (b[0] - a[1]) / 1_000_000, "silence") for a, b in zip(runs, runs[1:])
+        ]
         rows.append((host, log_type, None, None, None, "mark"))
-        kept = runs[keep_from:]
-        state.update(([r[0] for r in kept], [r[1] for r in kept]))
-        if len(kept) > 1:
-            # Provisional silences remain: wake when the watermark passes the last of them.
-            state.setTimeoutTimestamp(kept[-1][0] // 1000 + 1)
+        state.update(([r[0] for r in runs], [r[1] for r in runs]))
         yield pd.DataFrame(rows, columns=["hostname", "log_type", "from_us", "until_us", "gap_seconds", "kind"])
 
     return fn
 
 
-def silent_stretches(raw: DataFrame, gap: _dt.timedelta = _dt.timedelta(hours=6),
-                     delay: _dt.timedelta = _dt.timedelta(hours=36)) -> DataFrame:
+def silent_stretches(raw: DataFrame, gap: _dt.timedelta = _dt.timedelta(hours=6)) -> DataFrame:
     """Stretches longer than ``gap`` between consecutive distinct instants of each source."""
-    events = raw.select("hostname", "log_type", "event_timestamp", F.unix_micros("event_timestamp").alias("t_us")).withWatermark(
-        "event_timestamp", f"{int(delay.total_seconds())} seconds"
-    )
+    events = raw.select("hostname", "log_type", F.unix_micros("event_timestamp").alias("t_us"))
     out = events.groupBy("hostname", "log_type").applyInPandasWithState(
-        _silences(gap.total_seconds()), SILENCE_OUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _silences(gap.total_seconds()), SILENCE_OUT, SILENCE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return out.select(
         "hostname",
@@ -222,12 +203,11 @@ def silent_stretches(raw: DataFrame, gap: _dt.timedelta = _dt.timedelta(hours=6)
 
 
 def read_silences(spark: SparkSession, sink: str) -> DataFrame:
-    """Final rows of every batch plus the provisional rows of each source's latest batch."""
+    """The silences that each source's latest batch wrote."""
     rows = spark.read.schema(f"{SILENCE_SINK}, batch_id bigint").parquet(sink)
     latest = rows.where(F.col("kind") == "mark").groupBy("hostname", "log_type").agg(F.max("batch_id").alias("batch_id"))
-    provisional = rows.where(F.col("kind") == "provisional").join(latest, ["hostname", "log_type", "batch_id"], "left_semi")
-    cols = ["hostname", "log_type", "silent_from", "silent_until", "gap_seconds"]
-    return rows.where(F.col("kind") == "final").select(*cols).unionByName(provisional.select(*cols))
+    current = rows.where(F.col("kind") == "silence").join(latest, ["hostname", "log_type", "batch_id"], "left_semi")
+    return current.select("hostname", "log_type", "silent_from", "silent_until", "gap_seconds")
 
 
 def stream_silent_sources(spark: SparkSession, root: str, gap: _dt.timedelta = _dt.timedelta(hours=6),
