@@ -16,12 +16,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.llm.spans import pieces
+
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Characters of text whose words are merged together, and words a worker remembers.
-TOGETHER_CHARS = 6_000_000
-REMEMBERED = 300_000
+# Bytes of text whose words are merged together, and words a worker remembers.
+TOGETHER_BYTES = 2_000_000
+REMEMBERED = 150_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -151,22 +153,22 @@ class Tokenizer:
         No token reaches from a visible character into the space after it, so texts are cut
         before single spaces and each distinct piece is encoded once.
         """
-        cut = [self._pieces(t) for t in texts]
-        chunks = {c for pieces in cut for c in chain.from_iterable(p for p in pieces if isinstance(p, list))}
+        cut = [self._parts(t) for t in texts]
+        chunks = {c for parts in cut for c in chain.from_iterable(p for p in parts if isinstance(p, list))}
         if len(self.known) + len(chunks) > REMEMBERED:
             self.known.clear()
         self._learn(chunks - self.known.keys())
         # white space in a row: such a piece is split as a whole
         loose = {
             id(piece): SPLIT.findall("".join(piece))
-            for pieces in cut for piece in pieces if isinstance(piece, list) and None in map(self.known.__getitem__, piece)
+            for parts in cut for piece in parts if isinstance(piece, list) and None in map(self.known.__getitem__, piece)
         }
         words = list(dict.fromkeys(chain.from_iterable(loose.values())))
         ids = dict(zip(words, self.merge([w.encode() for w in words]))) if words else {}
         out = []
-        for pieces in cut:
+        for parts in cut:
             done: list[bytes] = []
-            for piece in pieces:
+            for piece in parts:
                 if isinstance(piece, int):
                     done.append(piece.to_bytes(4, "little"))
                 elif split := loose.get(id(piece)):
@@ -176,7 +178,7 @@ class Tokenizer:
             out.append(b"".join(done))
         return out
 
-    def _pieces(self, text: str) -> list[list[str] | int]:
+    def _parts(self, text: str) -> list[list[str] | int]:
         """Chunks of the text between special tokens, and the special tokens' ids."""
         parts = [text]
         if self.special_pattern and any(s in text for s in self.special):
@@ -220,16 +222,11 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         bpe = tokenizer(path)
         gc.disable()  # many small lists and no cycles: collecting them would take a third of the time
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            at = 0
-            while at < len(texts):
-                to, chars = at, 0
-                while to < len(texts) and (to == at or chars + len(texts[to]) <= TOGETHER_CHARS):
-                    chars += len(texts[to])
-                    to += 1
-                ids = pa.array(bpe.encode(texts[at:to]), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, to - at), ids], ["doc_id", "ids"])
-                at = to
+            for part in pieces(batch.column("text"), TOGETHER_BYTES):
+                at, n = part.first, len(part)
+                texts = [t or "" for t in batch.column("text").slice(at, n).to_pylist()]
+                ids = pa.array(bpe.encode(texts), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, n), ids], ["doc_id", "ids"])
         gc.enable()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
