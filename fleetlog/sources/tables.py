@@ -13,6 +13,7 @@ TABLES = (
     "staging",
     "raw_logs",
     "analytics_logs",
+    "auth_records",
     "validation_counts",
     "service_checks",
     "metric_scrapes",

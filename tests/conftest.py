@@ -17,7 +17,7 @@ from pyspark.sql import Row, SparkSession
 
 TABLES = (
     "log_lines", "collected_events", "topic_records", "staging", "raw_logs", "analytics_logs",
-    "validation_counts", "service_checks", "metric_scrapes", "hosts",
+    "validation_counts", "service_checks", "metric_scrapes", "hosts", "auth_records",
 )
 
 
