@@ -22,8 +22,8 @@ from fleetlog.llm.spans import pieces
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Bytes of text whose words are merged together, and words a worker remembers.
-TOGETHER_BYTES = 2_000_000
-REMEMBERED = 150_000
+TOGETHER_BYTES = 4_000_000
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -58,8 +58,8 @@ class Tokenizer:
         self.known: dict[str, bytes | None] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The merge rank of each pair of tokens, or -1; marks below zero are no tokens."""
-        keys = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        """The merge rank of each pair of tokens, or -1; marks below zero are no tokens and give no key."""
+        keys = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.by_key[at], -1)
 
@@ -89,7 +89,9 @@ class Tokenizer:
             left, right = self.sides[now]
             at = np.array(where.pop(now))
             at.sort()
-            at = at[np.r_[True, at[1:] != at[:-1]]]
+            fresh = np.ones(len(at), bool)
+            np.not_equal(at[1:], at[:-1], out=fresh[1:])
+            at = at[fresh]
             to = after[at]
             at = at[(token[at] == left) & (token[to] == right)]  # else an earlier merge took one of the two
             if left == right and len(at) > 1:  # in a run of one token, every other position starts a pair
@@ -154,29 +156,33 @@ class Tokenizer:
         before single spaces and each distinct piece is encoded once.
         """
         cut = [self._parts(t) for t in texts]
-        chunks = {c for parts in cut for c in chain.from_iterable(p for p in parts if isinstance(p, list))}
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known.clear()
-        self._learn(chunks - self.known.keys())
-        # white space in a row: such a piece is split as a whole
-        loose = {
-            id(piece): SPLIT.findall("".join(piece))
-            for parts in cut for piece in parts if isinstance(piece, list) and None in map(self.known.__getitem__, piece)
-        }
-        words = list(dict.fromkeys(chain.from_iterable(loose.values())))
-        ids = dict(zip(words, self.merge([w.encode() for w in words]))) if words else {}
-        out = []
+        chunks: set[str] = set()
+        for part in chain.from_iterable(cut):
+            if isinstance(part, list):
+                chunks.update(part)
+        new = chunks - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:  # common words are in every batch, so those of this one stay
+            self.known = {c: self.known[c] for c in chunks - new}
+        self._learn(new)
+        out: list[list[bytes]] = []
+        loose: list[tuple[list[bytes], int, list[str]]] = []
         for parts in cut:
             done: list[bytes] = []
-            for piece in parts:
-                if isinstance(piece, int):
-                    done.append(piece.to_bytes(4, "little"))
-                elif split := loose.get(id(piece)):
-                    done += map(ids.__getitem__, split)
-                else:
-                    done += map(self.known.__getitem__, piece)
-            out.append(b"".join(done))
-        return out
+            for part in parts:
+                if isinstance(part, int):
+                    done.append(part.to_bytes(4, "little"))
+                    continue
+                try:
+                    done.append(b"".join(map(self.known.__getitem__, part)))
+                except TypeError:  # white space in a row has no ids by itself: such a part is split as a whole
+                    loose.append((done, len(done), SPLIT.findall("".join(part))))
+                    done.append(b"")
+            out.append(done)
+        words = list(dict.fromkeys(chain.from_iterable(split for _, _, split in loose)))
+        ids = dict(zip(words, self.merge([w.encode() for w in words]))) if words else {}
+        for done, k, split in loose:
+            done[k] = b"".join(map(ids.__getitem__, split))
+        return list(map(b"".join, out))
 
     def _parts(self, text: str) -> list[list[str] | int]:
         """Chunks of the text between special tokens, and the special tokens' ids."""
