@@ -60,14 +60,15 @@ def test_metric_lines(spark):
     df = spark.createDataFrame([(at, "web-1:9100", "node", l) for l in lines], "scraped_at timestamp, instance string, job string, line string")
     rows = monitor.load_metric_samples(df).collect()
     by = {r["metric"]: r for r in rows}
-    assert set(by) == {"node_load1", "up", "x_total", "y", "z"}
+    assert set(by) == {"node_load1", "up", "x_total", "y", "z", "dup"}
+    assert by["dup"]["labels"] == {"a": "2"}  # of a repeated label the last value counts
     assert by["node_load1"]["hostname"] == "web-1" and by["node_load1"]["labels"] == {}
     assert by["up"]["labels"] == {"job": "node", "path": 'a"b\\c\nd'}
     assert by["up"]["ts"] == dt.datetime(2026, 4, 21, 0, 0)
     assert math.isnan(by["x_total"]["value"]) and by["y"]["value"] == float("inf") and by["z"]["value"] == -2500.0
-    assert monitor.metric_rejects(df).collect()[0]["rejected_lines"] == 2
+    assert monitor.metric_rejects(df).collect()[0]["rejected_lines"] == 1
     roll = monitor.host_metric_rollup(monitor.load_metric_samples(df)).collect()
-    assert {r["metric"] for r in roll} == {"node_load1", "up", "z"}
+    assert {r["metric"] for r in roll} == {"node_load1", "up", "z", "dup"}
     assert [r["labels"] for r in roll if r["metric"] == "up"] == ['job="node",path="a"b\\c\nd"']
 
 
