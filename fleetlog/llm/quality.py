@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetlog.llm.documents import LAST
 
-# What each adaptive rule measures, and how far beyond its group's usual range a document may
-# always go.  A group without variation would otherwise reject every small departure.
+# What each adaptive rule measures.  One or two symbols or repeated lines say nothing in a short
+# text, so only those beyond two count.
 RULES = {
-    "symbols_per_word": ("n_symbols / greatest(n_words, 1)", 0.5),
-    "chars_per_word": ("word_chars / greatest(n_words, 1)", 6.0),
-    "repeated_lines": ("n_dup_lines / n_lines", 0.5),
+    "symbols_per_word": "greatest(n_symbols - 2, 0) / greatest(n_words, 1)",
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "repeated_lines": "greatest(n_dup_lines - 2, 0) / n_lines",
 }
 
 
@@ -66,8 +66,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A document with under 20 words, or with over 30 % of its words in repeated sequences,
     fails outright.  Of the others, each (``lang``, ``source``) group's KLL quantile sketches give
-    the median and the upper quartile of every measure in ``RULES``, and a document goes if it
-    exceeds the median by more than eight times their distance plus the rule's allowance.
+    the quantiles of every measure in ``RULES``, and a document goes if it exceeds the median by
+    more than eight times the distance to the upper quartile plus the corpus's usual excess: how
+    far documents lie above their group's median, on average over all groups.  That leaves room
+    in groups without variation.  It is read off quantiles up to 95 %, so a few extreme texts
+    do not widen it.
     The sketches are of fixed size and merge before the shuffle, and the limits are joined
     back, so a group of any size is no bottleneck.  Everything runs as Spark SQL expressions.
 
@@ -85,19 +88,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     counts = quality_counts(rows).drop("text").withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     )
-    measured = counts.select("*", *[F.expr(f"double({e})").alias(name) for name, (e, _) in RULES.items()]).checkpoint()
-    limits = measured.where("not base_failed").groupBy("origin").agg(
-        *[F.kll_sketch_agg_double(name).alias(name) for name in RULES]
+    measured = counts.select("*", *[F.expr(f"double({e})").alias(name) for name, e in RULES.items()]).checkpoint()
+    ranks = ", ".join(f"{k / 20}D" for k in range(10, 20))
+    groups = (
+        measured.where("not base_failed").groupBy("origin")
+        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in RULES])
+        .select("origin", "n", *[F.expr(f"kll_sketch_get_quantile_double({name}, array({ranks}))").alias(name) for name in RULES])
+        .checkpoint()
     )
-    limits = limits.select(
-        "origin",
-        *[
-            F.expr(
-                f"kll_sketch_get_quantile_double({name}, 0.5D) + {allowed}D + 8 * "
-                f"(kll_sketch_get_quantile_double({name}, 0.75D) - kll_sketch_get_quantile_double({name}, 0.5D))"
-            ).alias(f"most_{name}")
-            for name, (_, allowed) in RULES.items()
-        ],
+    above = "aggregate({0}, 0D, (sum, x) -> sum + x - {0}[0]) / 20"
+    usual = groups.agg(*[F.expr(f"sum(n * {above.format(name)}) / sum(n)").alias(f"usual_{name}") for name in RULES])
+    limits = groups.crossJoin(F.broadcast(usual)).select(
+        "origin", *[F.expr(f"{name}[0] + 8 * ({name}[5] - {name}[0]) + usual_{name}").alias(f"most_{name}") for name in RULES]
     )
     within = " AND ".join(f"{name} <= most_{name}" for name in RULES)
     return (

@@ -48,5 +48,15 @@ def test_limits_follow_the_group(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {100}
 
 
+def test_words_between_separators_go_and_clean_texts_stay(spark):
+    rng = random.Random(3)
+    plain = lambda size=7: " ".join("x" * rng.randrange(2, size) for _ in range(60))
+    rows = [(i, plain(), "en", f"site{i % 3}") for i in range(300)]
+    rows += [(300, plain().replace(" ", " | "), "en", "site0"), (301, plain(14), "en", "site1"), (302, "\n".join([plain(), *["More"] * 4, plain()]), "en", "site2")]
+    rows += [(303, plain() + " Q&A", "en", "site0"), (304, "\n".join([plain(), "More", "More", plain()]), "en", "site2")]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {300, 301, 302}
+
+
 def test_empty_table(documents):
     assert judge_quality(documents([])).collect() == []
