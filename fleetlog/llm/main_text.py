@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Set
 from html import unescape
 
 import numpy as np
@@ -36,6 +38,24 @@ _MARKUP = re.compile(
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/>])|aria-hidden\s*=\s*["']?true""", re.I)
+# Start tags that end an element left open before them: which elements, and what shields those outside it.
+_CELLS, _ROWS, _PARTS = {"td", "th"}, {"tr"}, {"caption", "colgroup", "thead", "tbody", "tfoot"}
+_ITEM_SHIELDS = (BLOCKS | {"button", "object", "select", "template"}) - {"address", "dd", "div", "dt", "li", "p"}
+_P_SHIELDS = frozenset("button caption object table td template th".split())
+ENDS = {
+    "li": ({"li"}, _ITEM_SHIELDS),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEM_SHIELDS)),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})),
+    "tr": (_CELLS | _ROWS | {"caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(_PARTS, (_CELLS | _ROWS | _PARTS, {"table"})),
+    **dict.fromkeys(("rt", "rp"), ({"rt", "rp"}, {"ruby"})),
+}
+# Blocks that end a paragraph; table parts and the page's frame cannot stand in one.
+_AFTER_P = BLOCKS - _CELLS - _ROWS - _PARTS - {"body", "head", "html", "legend", "title"}
+# What may stand in a head; any other start tag ends it.
+_IN_HEAD = frozenset("base head link meta noscript script style template title".split())
 # Elements whose content is no markup.
 RAW = frozenset("iframe noembed noframes script style textarea title".split())
 
@@ -45,6 +65,7 @@ class _Lines:
 
     def __init__(self, html: str) -> None:
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # element, is furniture, is article
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each element stands in ``open``
         self.lines: list[tuple[str, bool]] = []
         self.now: list[str] = []
         at = 0
@@ -78,6 +99,12 @@ class _Lines:
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.now.append(" ")
+        if tag in ENDS:
+            self._end_open(*ENDS[tag])
+        if tag in _AFTER_P:
+            self._end_open({"p"}, _P_SHIELDS)
+        if self.places["head"] and tag not in _IN_HEAD:
+            self._end_open({"head"}, {"noscript", "template"})
         if tag in VOID:
             return
         _, furniture, article = self.open[-1]
@@ -93,13 +120,23 @@ class _Lines:
         elif tag == "header":
             marked = marked or not article
         marked = marked and tag not in ("html", "body")
+        self.places[tag].append(len(self.open))
         self.open.append((tag, furniture or marked or hidden or tag in ASIDE, article))
 
+    def _end_open(self, tags: set[str], shields: Set[str]) -> None:
+        """Close the outermost of the ``tags`` that are open inside every shield."""
+        last = [self.places[t][-1] for t in tags if self.places[t]]
+        if last:
+            shield = max((self.places[t][-1] for t in shields if self.places[t]), default=0)
+            self._cut(min((k for k in last if k > shield), default=len(self.open)))
+
     def _close(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        if self.places[tag]:
+            self._cut(self.places[tag][-1])
+
+    def _cut(self, size: int) -> None:
+        while len(self.open) > size:
+            self.places[self.open.pop()[0]].pop()
 
 
 def main_text(html: str | None, width: int = 3, surge: int = 80) -> str:

@@ -21,6 +21,20 @@ def test_unmarked_article_lies_between_surge_and_dive():
     assert main_text(page) == f"{LONG}\nShort.\n{LONG}"
 
 
+def test_elements_without_end_tags():
+    many = range(300)
+    for furniture in (
+        "<select>" + "".join(f"<option>{i}" for i in many) + "</select>",
+        "<div class='menu'>" + "".join(f"<li>{i}" for i in many) + "</div>",
+        "<div id='comments'>" + "".join(f"<span>{i}" for i in many) + "</div>",
+        "<table class='ads'>" + "".join(f"<tr><td>{i}" for i in many) + "</table>",
+        "<ul><li class='ad'>Buy<li hidden>Buy</ul>",
+        "<p class='ad'>Buy",
+    ):
+        assert main_text(f"<html><head><title>T</title><body>{furniture}<p>{LONG}<p>{LONG}") == f"{LONG}\n{LONG}"
+    assert main_text(f"<ul><li class='ad'>Buy<li>{LONG}<ul><li>{LONG}</ul>{LONG}</ul>") == "\n".join([LONG] * 3)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain text"), (5, "u", "<article><p>cut off &am"), (None, "u", "<b>x"),
             (6, "u", "<nav>menu<article>text</article>"), (7, "u", "<p>" + "word " * 50000 + "</p>"), (4, "u", "plain text"), (8, "u", "<div>" * 5000 + "deep")]
