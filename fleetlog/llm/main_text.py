@@ -18,6 +18,8 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead"
     " title tr ul".split()
 )
+# Blocks that hold running text, unlike those that only arrange a page.
+PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
@@ -43,6 +45,7 @@ _CELLS, _ROWS, _PARTS = {"td", "th"}, {"tr"}, {"caption", "colgroup", "thead", "
 _ITEM_SHIELDS = (BLOCKS | {"button", "object", "select", "template"}) - {"address", "dd", "div", "dt", "li", "p"}
 _P_SHIELDS = frozenset("button caption object table td template th".split())
 ENDS = {
+    "a": ({"a"}, _P_SHIELDS),
     "li": ({"li"}, _ITEM_SHIELDS),
     **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEM_SHIELDS)),
     "option": ({"option"}, {"select", "datalist"}),
@@ -61,13 +64,15 @@ RAW = frozenset("iframe noembed noframes script style textarea title".split())
 
 
 class _Lines:
-    """Strips markup: the text lines of a page, and whether each lies in an article element."""
+    """Strips markup: the text lines of a page, whether each lies in an article element, and
+    whether it is a heading, a paragraph or the like that is not mostly link text."""
 
     def __init__(self, html: str) -> None:
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # element, is furniture, is article
+        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]  # element, is furniture, article, prose, link
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each element stands in ``open``
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
         self.now: list[str] = []
+        self.linked = 0  # characters of link text in the current line
         at = 0
         while found := _MARKUP.search(html, at):
             self._text(html[at : found.start()])
@@ -89,12 +94,15 @@ class _Lines:
     def _text(self, text: str) -> None:
         if text and not self.open[-1][1]:
             self.now.append(unescape(text) if "&" in text else text)
+            if self.open[-1][4]:
+                self.linked += len(" ".join(self.now[-1].split()))
 
     def _end_line(self) -> None:
         if self.now:
             if text := " ".join("".join(self.now).split()):
-                self.lines.append((text, self.open[-1][2]))
+                self.lines.append((text, self.open[-1][2], self.open[-1][3] and 2 * self.linked <= len(text)))
             self.now = []
+            self.linked = 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -107,7 +115,7 @@ class _Lines:
             self._end_open({"head"}, {"noscript", "template"})
         if tag in VOID:
             return
-        _, furniture, article = self.open[-1]
+        _, furniture, article, prose, link = self.open[-1]
         marked = hidden = False
         if len(attributes) > 1:
             names = " ".join("".join(x) for x in _NAMED.findall(attributes))
@@ -120,8 +128,11 @@ class _Lines:
         elif tag == "header":
             marked = marked or not article
         marked = marked and tag not in ("html", "body")
+        if tag in BLOCKS:
+            prose = tag in PROSE
+        link = link or tag == "a" and "href" in attributes.lower()
         self.places[tag].append(len(self.open))
-        self.open.append((tag, furniture or marked or hidden or tag in ASIDE, article))
+        self.open.append((tag, furniture or marked or hidden or tag in ASIDE, article, prose, link))
 
     def _end_open(self, tags: set[str], shields: Set[str]) -> None:
         """Close the outermost of the ``tags`` that are open inside every shield."""
@@ -145,23 +156,25 @@ def main_text(html: str | None, width: int = 3, surge: int = 80) -> str:
     Page furniture and reader comments are left out.  Over the other lines, text lengths are
     summed in sliding windows of ``width`` lines.  The main text runs from the surge, the first
     window with ``surge`` characters or more, to the dive after the last one; every line between
-    them stays, however short.  Where a page marks its article, only the lines in it count and
+    them stays, however short.  Only at the edges of the outermost windows, short lines go that are
+    mostly link text or stand in no heading, paragraph or the like.  Where a page marks its article, only the lines in it count and
     any text is a surge.  A page without a surge is taken whole.
     """
     lines = _Lines(html or "").lines
-    if any(inside for _, inside in lines):
+    if any(inside for _, inside, _ in lines):
         lines, surge = [x for x in lines if x[1]], 1
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _ in lines])
+    lengths = np.array([len(text) for text, _, _ in lines])
     block = np.convolve(lengths, np.ones(width, dtype=np.int64))[width - 1 :]  # each line and those after it
     dense = np.flatnonzero(block >= surge)
     if not len(dense):
-        return "\n".join(text for text, _ in lines)
-    # within the outermost windows, the text starts and ends at a line that carries its share
-    heavy = np.flatnonzero(lengths >= min(-(-surge // width), lengths.max()))
-    heavy = heavy[(heavy >= dense[0]) & (heavy < dense[-1] + width)]
-    return "\n".join(text for text, _ in lines[heavy[0] : heavy[-1] + 1])
+        return "\n".join(text for text, _, _ in lines)
+    # within the outermost windows, the text starts and ends at prose or a line that carries its share
+    prose = np.array([x[2] for x in lines])
+    ends = np.flatnonzero(prose | (lengths >= min(-(-surge // width), lengths.max())))
+    ends = ends[(ends >= dense[0]) & (ends < dense[-1] + width)]
+    return "\n".join(text for text, _, _ in lines[ends[0] : ends[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

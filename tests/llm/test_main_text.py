@@ -21,6 +21,12 @@ def test_unmarked_article_lies_between_surge_and_dive():
     assert main_text(page) == f"{LONG}\nShort.\n{LONG}"
 
 
+def test_short_headline_and_last_paragraph_stay():
+    links = "<ul><li><a href='/a'>Home</a><li><a href='/b'>About us</a></ul>"
+    page = f"{links}<h1>Rain</h1><p>{LONG}</p><p>{LONG}</p><p>It <a href='/c'>ended</a> well.</p>{links}"
+    assert main_text(page) == f"Rain\n{LONG}\n{LONG}\nIt ended well."
+
+
 def test_elements_without_end_tags():
     many = range(300)
     for furniture in (
