@@ -20,11 +20,12 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-# Words after which a value is likely a credential, and the value.
+# A name with what sets its value off, the words that make the value a likely credential, and the value.
+_NAMED = re.compile(r"""(?a)(?<![\w-])([\w-]++)["']?\s{0,9}(?:[:=]{1,2}|\b[iI][sS]\b)\s{0,9}["']?""")
 _CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|phrase|code|wd)?|pwd|secret|token|credentials?|auth|login|pin|(?:api|access|private|client)[_ -]?key))"""
-    r"""["']?\s{0,9}(?:[:=]{1,2}|\bis\b)\s{0,9}["']?([^\s"']{6,200})"""
+    r"(?ai)pass(?:word|phrase|code|wd)?|pwd|secret|token|credential|auth|login|pin|(?:api|access|private|client)[_\x20-]?key"
 )
+_VALUE = re.compile(r"""[^\s"']{6,}""")
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "auth", "login", "pin", "key")
 
 _DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0\d|1[0-2])[-/._]?[0-3]\d|[0-3]\d[-/._]?(?:0\d|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d")
@@ -61,6 +62,20 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     return best[-1]
 
 
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value after a credential word, but for values inside others."""
+    end = 0
+    for m in _NAMED.finditer(text):
+        a = m.end()
+        # "api key" and the like may begin in the word before the name
+        if a >= end and any(k.end() > m.start() for k in _CONTEXT.finditer(text, max(0, m.start() - 8), m.end(1))):
+            if value := _VALUE.match(text, a):
+                end = value.end()
+                b = a + len(value[0].rstrip(".,;:!?)]}>"))
+                if b - a >= 6:
+                    yield a, b
+
+
 def _spans(text: str, ranks: dict[str, int], least: float) -> list[tuple[int, int, int]]:
     """Start, kind and end of every credential."""
     low = text.lower()
@@ -72,10 +87,10 @@ def _spans(text: str, ranks: dict[str, int], least: float) -> list[tuple[int, in
     out += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
         known = out[:]
-        for m in _CONTEXT.finditer(text):
-            a, b = m.span(1)
-            b = a + len(text[a:b].rstrip(".,;:!?)]}>"))
-            if b - a >= 6 and not any(s < b and a < e for s, _, e in known) and guess_cost(text[a:b], ranks) >= least:
+        # every 24 characters cost 0.6 or more, so the first ones decide about a long value
+        enough = 24 * (math.ceil(least / 0.6) + 1)
+        for a, b in _values(text):
+            if not any(s <= a and b <= e for s, _, e in known) and (b - a > enough or guess_cost(text[a:b], ranks) >= least):
                 out.append((a, 3, b))
     return sorted(out)
 
@@ -99,8 +114,8 @@ def find_secrets(docs: DataFrame, least: float = 10.0, most_words: int = 20_000)
     """Find credentials in whole texts.
 
     Three known forms: ``assign``, a keyword with a value of 12 characters or more; ``access``,
-    access key ids; ``hex``, 16 hexadecimal digits or more.  Besides, a value after a credential
-    word that no known form covers is a ``guess`` if guessing it takes ``10**least`` tries or
+    access key ids; ``hex``, 16 hexadecimal digits or more.  Besides, a value after a name with a
+    credential word in it that no known form covers whole is a ``guess`` if guessing it takes ``10**least`` tries or
     more, by the cheapest segmentation into words, dates, repeats, keyboard walks and
     characters.  The words are the ``most_words`` commonest of the corpus, counted over all
     documents, so ordinary words after "the password is" cost little in any language.

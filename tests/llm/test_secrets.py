@@ -40,6 +40,14 @@ def test_hard_values_in_context(documents):
     assert got == {0: [], 1: [], 2: [], 3: [(8, 20, "guess")], 4: [], 5: [], 6: []}
 
 
+def test_names_around_the_credential_word_and_long_values(documents):
+    hard = "vR7#kq!2Lz$w"
+    signed = "eyJ" + "hbGciOi.J9x_" * 60
+    texts = [f"DB_PASSWORD={hard}", f"access_token: {hard}", f"SECRET_KEY={hard}", f"my api key is {hard}", f"auth: {signed}", f"auth: secret: {hard}", f"user: login={hard}"]
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "guess"] for r in find_secrets(documents(list(enumerate(texts)))).collect()}
+    assert got == {i: [(len(t) - len(signed if signed in t else hard), len(t))] for i, t in enumerate(texts)}
+
+
 def test_cheapest_segmentation():
     ranks = {"horse": 9, "battery": 99}
     assert guess_cost("horsebattery", ranks) < 4 < guess_cost("hqrsebxttery", ranks)
