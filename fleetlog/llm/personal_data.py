@@ -22,8 +22,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Anything with three digits may be an identifier.
-_CANDIDATE = re.compile(r"(?<!\S)[^\s\d]*\d[^\s\d]*\d[^\s\d]*\d\S*")
+# Anything with three digits may be an identifier, written in one group or several.
+_GROUP = re.compile(r"(?<!\S)[^\s\d]*+\d\S*+")
+_DIGIT = re.compile(r"\d")
 _BEFORE = re.compile(r"[^\W\d_]+")
 _EDGES = ".,;:!?()[]{}<>\"'*#$%&|="
 
@@ -71,15 +72,40 @@ def _context(text: str, start: int) -> str | None:
     return " ".join(words) if len(words) == 2 else None
 
 
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Start and end of groups with digits that single spaces join, clear of known spans."""
+    runs: list[list[int]] = []
+    k = 0
+    for m in _GROUP.finditer(text):
+        a, b = m.span()
+        inner = a + len(m[0]) - len(m[0].lstrip(_EDGES)), a + len(m[0].rstrip(_EDGES))
+        while k < len(known) and known[k][2] <= inner[0]:
+            k += 1
+        if k < len(known) and known[k][0] < inner[1]:
+            continue
+        if runs and runs[-1][1] == a - 1 and text[a - 1] == " " and text[a - 2] not in ".,;:!?":
+            runs[-1][1] = b
+        else:
+            runs.append([a, b])
+    for a, b in runs:
+        start = a + len(text[a:b]) - len(text[a:b].lstrip(_EDGES))
+        end = start + len(text[start:b].rstrip(_EDGES))
+        # a bracket stays if its other half is inside
+        if start > a and text[start - 1] == "(" and ")" in text[start:end]:
+            start -= 1
+        elif end < b and text[end] == ")" and "(" in text[start:end]:
+            end += 1
+        if end - start > 5 and len(_DIGIT.findall(text, start, end)) > 2:
+            yield start, end
+
+
 def _instances(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, str, bool]]:
     """Start, end, pattern, value and seed flag of known spans and of other candidates."""
     for start, _, end in known:
         if pattern := _context(text, start):
             yield start, end, pattern, text[start:end], True
-    for m in _CANDIDATE.finditer(text):
-        start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGES))
-        end = start + len(text[start : m.end()].rstrip(_EDGES))
-        if end - start > 5 and not any(a < end and start < b for a, _, b in known) and (pattern := _context(text, start)):
+    for start, end in _candidates(text, known):
+        if pattern := _context(text, start):
             yield start, end, pattern, text[start:end], False
 
 
@@ -88,7 +114,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_values: int = 5,
 
     Known forms are ``email``, ``ip`` addresses, payment ``card`` numbers (Luhn) and ``phone``
     numbers.  They seed a bootstrap: the two words before a span are its pattern, and every
-    other value with three digits or more is a candidate.  Spark scores the graph of patterns
+    other value with three digits or more is a candidate, also if single spaces divide it.  Spark scores the graph of patterns
     and distinct values for ``rounds`` rounds: a pattern by the mean score of its values, a
     candidate by its best pattern, seeds always by one.  Candidates behind a pattern with
     ``least_values`` values or more and a score of ``trust`` or more are ``found``.  Values count

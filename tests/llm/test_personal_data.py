@@ -42,5 +42,15 @@ def test_unseen_identifiers_in_learned_places(documents):
     assert not any(got.values())
 
 
+def test_identifiers_in_groups(documents):
+    rows = [(i, f"Please write to me, reach her at +1 555 010 {1000 + i} soon.") for i in range(20)]
+    values = ["020 7946 0958", "123 45 6789", "(555) 123-4567", "Z1 44 (71)"]
+    rows += [(20 + i, f"You can reach her at {v}, 24 hours a day.") for i, v in enumerate(values)]
+    rows += [(30, "You can reach her at ZX-4471-99 ann@example.org now.")]
+    texts = dict(rows)
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if KINDS[s.kind] == "found"] for r in find_personal_data(documents(rows)).collect()}
+    assert {i: v for i, v in got.items() if v} == {20 + i: [v] for i, v in enumerate(values)} | {30: ["ZX-4471-99"]}
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).collect() == []
