@@ -8,9 +8,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlog.config import fresh_dir
+
 # Known forms in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(
@@ -76,8 +78,8 @@ def _values(text: str) -> Iterator[tuple[int, int]]:
                     yield a, b
 
 
-def _spans(text: str, ranks: dict[str, int], least: float) -> list[tuple[int, int, int]]:
-    """Start, kind and end of every credential."""
+def _spans(text: str, least: float) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """Start, kind and end of every credential, and the values that known words may make easy to guess."""
     low = text.lower()
     out = []
     if any(w in low for w in _ASSIGN_WORDS):
@@ -85,18 +87,27 @@ def _spans(text: str, ranks: dict[str, int], least: float) -> list[tuple[int, in
     if "AKIA" in text:
         out += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     out += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    unsure = []
     if any(w in low for w in _CONTEXT_WORDS):
         known = out[:]
-        # every 24 characters cost 0.6 or more, so the first ones decide about a long value
+        # every 24 characters cost 0.6 or more, so a long value is hard whatever its words
         enough = 24 * (math.ceil(least / 0.6) + 1)
         for a, b in _values(text):
-            if not any(s <= a and b <= e for s, _, e in known) and (b - a > enough or guess_cost(text[a:b], ranks) >= least):
+            if any(s <= a and b <= e for s, _, e in known):
+                continue
+            if b - a > enough:
                 out.append((a, 3, b))
-    return sorted(out)
+            elif guess_cost(text[a:b], {}) >= least:
+                unsure.append((a, b))
+    return out, unsure
+
 
+def word_ranks(docs: DataFrame) -> DataFrame:
+    """``word`` and ``rank`` of all words of three letters or more that the corpus has twice or more.
 
-def frequent_words(docs: DataFrame, most: int) -> dict[str, int]:
-    """The corpus's ``most`` commonest words of three letters or more, by rank from 1."""
+    The rank is one more than the number of commoner words.  Words whose counts differ by less
+    than a tenth may share one, which keeps the table of counts to rank small in any corpus.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,34 +117,84 @@ def frequent_words(docs: DataFrame, most: int) -> dict[str, int]:
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()
-    return {r.word: k for k, r in enumerate(top, 1)}
+    words = words.where("n > 1").select("word", F.floor(8 * F.log2("n")).alias("level")).checkpoint()
+    commoner = Window.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = words.groupBy("level").agg(F.count("*").alias("size"))
+    ranks = levels.select("level", (F.coalesce(F.sum("size").over(commoner), F.lit(0)) + 1).alias("rank"))
+    return words.join(F.broadcast(ranks), "level").select("word", "rank")
 
 
-def find_secrets(docs: DataFrame, least: float = 10.0, most_words: int = 20_000) -> DataFrame:
+def _easy_values(values: DataFrame, ranks: DataFrame, least: float) -> DataFrame:
+    """Each distinct ``value`` that takes under ``10**least`` guesses with the ranked words in it."""
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column("value").to_pylist():
+                runs = _WORD.findall(value.lower())
+                found = {w[k : k + n] for w in runs for n in range(3, min(24, len(w)) + 1) for k in range(len(w) - n + 1)}
+                yield pa.RecordBatch.from_arrays([pa.array([value] * len(found), pa.string()), pa.array(found, pa.string())], ["value", "word"])
+
+    def easy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            kept = [r["value"] for r in rows if guess_cost(r["value"], {w["word"]: w["rank"] for w in r["words"]}) < least]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], ["value"])
+
+    return (
+        values.select("value").distinct().mapInArrow(parts, "value string, word string")
+        .join(ranks, "word")
+        .groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("words"))
+        .mapInArrow(easy, "value string")
+    )
+
+
+def find_secrets(docs: DataFrame, least: float = 10.0) -> DataFrame:
     """Find credentials in whole texts.
 
     Three known forms: ``assign``, a keyword with a value of 12 characters or more; ``access``,
     access key ids; ``hex``, 16 hexadecimal digits or more.  Besides, a value after a name with a
     credential word in it that no known form covers whole is a ``guess`` if guessing it takes ``10**least`` tries or
     more, by the cheapest segmentation into words, dates, repeats, keyboard walks and
-    characters.  The words are the ``most_words`` commonest of the corpus, counted over all
-    documents, so ordinary words after "the password is" cost little in any language.
+    characters.  The words are all that the corpus has twice or more, joined with the few
+    values in question, so ordinary words after "the password is" cost little in any language.
 
     Returns ``doc_id`` and ``spans``, an array of ``start``, ``end`` (characters, end exclusive) and
     ``kind``, sorted by start, then as listed above.  A null text has no spans; rows are
     independent of one another but for the word ranks; an empty table gives an empty result.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, most_words))
+    spark = docs.sparkSession
+    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
+    unsure = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         for batch in batches:
-            found = [
-                [{"start": a, "end": b, "kind": KINDS[k]} for a, k, b in _spans(t.as_py() or "", ranks.value, least)]
-                for t in batch.column("text")
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "spans"])
+            spans, values = [], []
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                sure, rest = _spans(text, least)
+                spans.append([{"start": a, "kind": k, "end": b} for a, k, b in sure])
+                values.append([{"start": a, "end": b, "value": text[a:b]} for a, b in rest])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(values, pa.list_(unsure))],
+                ["row", "doc_id", "spans", "values"],
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, spans array<struct<start: int, end: int, kind: string>>")
+    schema = (
+        f"row long, doc_id {kind}, spans array<struct<start: int, kind: int, end: int>>,"
+        " values array<struct<start: int, end: int, value: string>>"
+    )
+    path = fresh_dir(spark, "secrets")
+    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, schema).write.parquet(path)
+    table = spark.read.schema(schema).parquet(path)
+
+    values = table.select("row", F.inline("values"))
+    hard = (
+        values.join(_easy_values(values, word_ranks(docs), least), "value", "left_anti")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("start", F.lit(KINDS.index("guess")).alias("kind"), "end")).alias("hard"))
+    )
+    spans = F.expr("sort_array(CASE WHEN hard IS NULL THEN spans ELSE concat(spans, hard) END)")
+    names = F.array(*map(F.lit, KINDS))
+    named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind")))
+    return table.select("row", "doc_id", "spans").join(hard, "row", "left").select("doc_id", named.alias("spans"))

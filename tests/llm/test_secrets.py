@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -48,6 +49,13 @@ def test_names_around_the_credential_word_and_long_values(documents):
     assert got == {i: [(len(t) - len(signed if signed in t else hard), len(t))] for i, t in enumerate(texts)}
 
 
+def test_rare_words_are_no_secrets_in_a_large_vocabulary(documents):
+    words = ["q" + "".join(c) for c in itertools.islice(itertools.product("bcdfghjklmnpqrstvwxz", repeat=4), 25_000)]
+    rows = [(i, " ".join(words)) for i in range(3)] + [(3, "login: thunderstorm"), (4, "a thunderstorm"), (5, "login: thxndvrstyrm")]
+    got = {r.doc_id: len(r.spans) for r in find_secrets(documents(rows)).collect()}
+    assert got == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_cheapest_segmentation():
     ranks = {"horse": 9, "battery": 99}
     assert guess_cost("horsebattery", ranks) < 4 < guess_cost("hqrsebxttery", ranks)
