@@ -67,7 +67,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     A document with under 20 words, or with over 30 % of its words in repeated sequences,
     fails outright.  Of the others, each (``lang``, ``source``) group's KLL quantile sketches give
     the quantiles of every measure in ``RULES``, and a document goes if it exceeds the median by
-    more than eight times the distance to the upper quartile plus the corpus's usual excess: how
+    more than a tenth of it plus eight times the distance to the upper quartile plus the corpus's usual excess: how
     far documents lie above their group's median, on average over all groups.  That leaves room
     in groups without variation.  It is read off quantiles up to 95 %, so a few extreme texts
     do not widen it.
@@ -99,7 +99,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     above = "aggregate({0}, 0D, (sum, x) -> sum + x - {0}[0]) / 20"
     usual = groups.agg(*[F.expr(f"sum(n * {above.format(name)}) / sum(n)").alias(f"usual_{name}") for name in RULES])
     limits = groups.crossJoin(F.broadcast(usual)).select(
-        "origin", *[F.expr(f"{name}[0] + 8 * ({name}[5] - {name}[0]) + usual_{name}").alias(f"most_{name}") for name in RULES]
+        "origin", *[F.expr(f"1.1D * {name}[0] + 8 * ({name}[5] - {name}[0]) + usual_{name}").alias(f"most_{name}") for name in RULES]
     )
     within = " AND ".join(f"{name} <= most_{name}" for name in RULES)
     return (
