@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LAST = (1 << 63) - 1
+# Ids from here on stand for rows without one.
+NO_ID = (1 << 63) - (1 << 40)
+
+
+def sortable_id() -> Column:
+    """``doc_id`` as a number; null ids come last, told apart by 40 bits of another hash of the text.
+
+    With the 32 bits of ``version``, different texts without an id do not meet even in large tables.
+    """
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) + F.xxhash64("text").bitwiseAND(F.lit((1 << 40) - 1)))
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -17,7 +26,7 @@ def identified(docs: DataFrame) -> DataFrame:
     """
     return docs.select(
         "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
+        sortable_id().alias("doc"),
         F.hash("text").alias("version"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
@@ -27,6 +36,6 @@ def packed(docs: DataFrame) -> DataFrame:
     """``row``, the whole input row as one struct, beside ``doc`` and ``version``."""
     return docs.select(
         F.struct("*").alias("row"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
+        sortable_id().alias("doc"),
         F.hash("text").alias("version"),
     )

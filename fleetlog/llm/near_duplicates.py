@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlog.config import fresh_dir
 from fleetlog.llm.components import components
-from fleetlog.llm.documents import LAST, identified
+from fleetlog.llm.documents import NO_ID, identified
 
 # About so many fingerprints of one block are compared together in a task's memory.
 TOGETHER = 4096
@@ -103,7 +103,7 @@ def near_duplicates(
     group = member.join(keepers, "root").select("fingerprint", "keeper")
     return prints.join(group, "fingerprint").select(
         "doc_id", "doc", "version", "fingerprint",
-        F.when(F.col("keeper.doc") < LAST, F.col("keeper.doc")).alias("component_id"),
+        F.when(F.col("keeper.doc") < NO_ID, F.col("keeper.doc")).alias("component_id"),
         "keeper",
     )
 

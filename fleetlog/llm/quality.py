@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlog.llm.documents import LAST
+from fleetlog.llm.documents import sortable_id
 
 # What each adaptive rule measures.  One or two symbols or repeated lines say nothing in a short
 # text, so only those beyond two count.
@@ -80,7 +80,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(
         "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
+        sortable_id().alias("doc"),
         F.hash("text").alias("version"),
         F.struct("lang", "source").alias("origin"),
         "text",
