@@ -224,36 +224,35 @@ def stream_silent_sources(spark: SparkSession, root: str, gap: _dt.timedelta = _
 REPLAY_COLUMNS = "topic string, partition int, offset bigint, broker_ts timestamp, value string"
 
 
+REPLAY_STATE = "t_us array<bigint>, topic array<string>, partition array<int>, offset array<bigint>"
+_NULL = "\u0000null"
+
+
 def _first_within(horizon_s: float):
     """Per value: keep a record unless a kept record with that value is at most ``horizon`` older.
 
-    Times arrive as epoch microseconds (``t_us``), so neither ordering nor state depends
-    on the session time zone.
+    Times are epoch microseconds (``t_us``), so neither ordering nor state depends on the
+    session time zone.  State is the value's first record of each instant.  A late record may
+    change which later ones stay, so every batch with a value writes all its kept records
+    anew; readers take the latest.
     """
     step = int(horizon_s * 1_000_000)
+    order = ["t_us", "topic", "partition", "offset"]
 
     def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = int(state.get[0]) if state.exists else None
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.sort_values(["t_us", "topic", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-        times = batch["t_us"].to_numpy(dtype="int64")
-        # Jump from kept record to kept record: the next one kept is the first strictly
-        # more than the horizon after the last kept, so the work grows with the kept
-        # records, not with the repeats in between.
-        keep = np.zeros(len(times), dtype=bool)
-        i = 0 if last is None else int(np.searchsorted(times, last + step, side="right"))
+        firsts = pd.DataFrame(dict(zip(order, map(list, state.get)))) if state.exists else None
+        for pdf in pdfs:
+            firsts = pd.concat([firsts, pdf[order]], ignore_index=True) if firsts is not None else pdf[order]
+            firsts = firsts.sort_values(order, kind="mergesort").drop_duplicates("t_us")
+        state.update(tuple(firsts[c].tolist() for c in order))
+        # Jump from kept record to kept record: the next one is the first more than the horizon later.
+        times = firsts["t_us"].to_numpy(dtype="int64")
+        keep = []
+        i = 0
         while i < len(times):
-            keep[i] = True
+            keep.append(i)
             i = int(np.searchsorted(times, times[i] + step, side="right"))
-        if keep.any():
-            last = int(times[np.flatnonzero(keep)[-1]])
-        if last is not None:
-            state.update((last,))
-            state.setTimeoutTimestamp((last + step) // 1000 + 1)
-        yield batch[keep][["topic", "partition", "offset", "broker_ts", "value"]]
+        yield firsts.iloc[keep].assign(value=None if key[0] == _NULL else key[0])[["topic", "partition", "offset", "t_us", "value"]]
 
     return fn
 
@@ -261,24 +260,29 @@ def _first_within(horizon_s: float):
 def replay_dedup(records: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
     """Drop a record when a kept record with the same value is at most ``horizon`` older.
 
-    Keyed by value, with state holding the last kept broker time; the state of a value
-    expires once the watermark passes that time plus the horizon.
+    Keyed by value, without a watermark: a record counts however late it arrives.
     """
-    secs = int(horizon.total_seconds())
-    keyed = records.withColumn("key", F.coalesce(F.col("value"), F.lit("\u0000null"))).withColumn(
-        "t_us", F.unix_micros("broker_ts")
-    )
-    return (
-        keyed.withWatermark("broker_ts", f"{secs} seconds")
+    keyed = records.withColumn("key", F.coalesce(F.col("value"), F.lit(_NULL))).withColumn("t_us", F.unix_micros("broker_ts"))
+    kept = (
+        keyed.select("key", "t_us", "topic", "partition", "offset")
         .groupBy("key")
         .applyInPandasWithState(
             _first_within(horizon.total_seconds()),
-            REPLAY_COLUMNS,
-            "last_kept_us bigint",
+            "topic string, partition int, offset bigint, t_us bigint, value string",
+            REPLAY_STATE,
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )
+    return kept.select("topic", "partition", "offset", F.timestamp_micros("t_us").alias("broker_ts"), "value")
+
+
+def read_replayed(spark: SparkSession, sink: str) -> DataFrame:
+    """The kept records that each value's latest batch wrote."""
+    rows = spark.read.schema(f"{REPLAY_COLUMNS}, batch_id bigint").parquet(sink)
+    rows = rows.withColumn("key", F.coalesce(F.col("value"), F.lit(_NULL)))
+    latest = rows.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["key", "batch_id"], "left_semi").select("topic", "partition", "offset", "broker_ts", "value")
 
 
 def stream_replay_dedup(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -286,7 +290,7 @@ def stream_replay_dedup(spark: SparkSession, root: str, sink: str | None = None,
     checkpoint = checkpoint or fresh_dir(spark, "checkpoint")
     stream = read_table_stream(spark, root, "topic_records").select("topic", "partition", "offset", "broker_ts", "value")
     sinks.run_to_end(sinks.start_keyed(replay_dedup(stream), sink, checkpoint, "append"))
-    return sinks.read_appended(spark, sink, REPLAY_COLUMNS)
+    return read_replayed(spark, sink)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the final result

@@ -69,6 +69,19 @@ def test_staging_counts_survive_restart(spark):
     assert got == [("auth", "20260421", 3), ("kern", "", 2)]
 
 
+def test_replay_dedup_keeps_late_values(spark):
+    folder = tempfile.mkdtemp(prefix="fleetlog-restart-")
+    t0 = dt.datetime(2026, 4, 21, tzinfo=UTC)
+    batches = [[(0, 0, "a"), (1, 90, "b"), (2, 91, None)], [(3, 200, "a")], [(4, 1, "late"), (5, 80, "b"), (6, 20, "a"), (7, 92, None)]]
+    sink, ckpt = fresh_dir(spark, "restart-sink"), fresh_dir(spark, "restart-ckpt")
+    for k, batch in enumerate(batches):
+        rows = [("t", 0, i, t0 + dt.timedelta(hours=h), v) for i, h, v in batch]
+        _write(spark, spark.createDataFrame(rows, jobs.REPLAY_COLUMNS), folder, f"{k}.parquet")
+        stream = _stream(spark, folder, jobs.REPLAY_COLUMNS)
+        sinks.run_to_end(sinks.start_keyed(jobs.replay_dedup(stream), sink, ckpt, "append"))
+    assert sorted(r.offset for r in jobs.read_replayed(spark, sink).collect()) == [0, 2, 3, 4, 5]
+
+
 def test_replay_dedup_equals_greedy_rule(spark, medium):
     out = jobs.stream_replay_dedup(spark, medium)
     recs = spark.read.parquet(f"{medium}/topic_records.parquet").select(
