@@ -7,13 +7,15 @@ of long texts so that two runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlog.llm import (
     benchmark_overlap,
     common_lines,
     copied_text,
+    filter_audit,
+    languages,
     main_text,
     near_duplicates,
     passages,
@@ -21,6 +23,7 @@ from fleetlog.llm import (
     quality,
     secrets,
     tokens,
+    vector_clusters,
 )
 
 
@@ -112,3 +115,26 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_listed("filter(spans, s -> s.kind < 4)", names), 256).alias("base_sha256"),
         _listed("spans", names).alias("spans"),
     )
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The k-means cluster of each embedding, with how tight its cluster and all clusters are."""
+    vectors, clusters = vector_clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    total = F.try_sum("inertia").over(Window.partitionBy())  # over one row per cluster
+    tightness = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return vectors.join(F.broadcast(tightness), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them."""
+    return languages.identify_languages(_table(spark, root, "documents"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
