@@ -22,8 +22,9 @@ def _date(text: str) -> dt.date:
 
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="fleetlog", description=__doc__.splitlines()[0])
-    ap.add_argument("job", choices=["run-daily", "validate-day", "reconcile", "consume-and-land"])
+    ap.add_argument("job", choices=["run-daily", "validate-day", "repromote-stale-days", "reconcile", "consume-and-land"])
     ap.add_argument("--root", required=True, help="folder holding the pipeline's tables as <name>.parquet")
+    ap.add_argument("--warehouse", default=None, help="folder of the lasting warehouse; without it, the run uses one of its own")
     ap.add_argument("--dt", default=defaults.DAY, help="day to process, yyyyMMdd")
     ap.add_argument("--tables", default=",".join(defaults.TABLES), help="comma-separated log types")
     ap.add_argument("--anchor", type=_date, default=None, help="anchor of the provisioned days, yyyy-MM-dd")
@@ -36,9 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "run-daily":
             anchor = args.anchor or dt.datetime.strptime(args.dt, "%Y%m%d").date()
-            result = daily.run_daily(spark, args.root, dt=args.dt, tables=tables, anchor=anchor, fail=True)
+            result = daily.run_daily(spark, args.root, dt=args.dt, tables=tables, anchor=anchor, warehouse=args.warehouse)
         elif args.job == "validate-day":
-            result = daily.validate_day(spark, args.root, dt=args.dt, tables=tables, fail=True)
+            result = daily.validate_day(spark, args.root, dt=args.dt, tables=tables, warehouse=args.warehouse)
+        elif args.job == "repromote-stale-days":
+            result = daily.repromote_stale_days(spark, args.root, tables=tables, warehouse=args.warehouse)
         elif args.job == "reconcile":
             result = reconciliation.reconcile_all_days(spark, args.root, tables=tables)
         else:

@@ -9,7 +9,8 @@ without rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,50 @@ def reconcile_all_days(
     )
 
 
+def find_stale_days(raw: DataFrame, analytics: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``table_name, dt, old_count`` of days whose raw rows aren't what the analytics layer holds.
+
+    ``columns`` names the columns to compare for each log type.  A day's fingerprint is the sum
+    of two 64-bit hashes over its rows, so the order of rows doesn't matter but repeats do.  Raw rows
+    count for it and analytics rows against it; partial sums meet in one small shuffle.  Days
+    without raw rows are never stale, nor are those whose ``dt`` isn't eight digits.
+    """
+    groups = {}
+    for t, names in columns.items():
+        groups.setdefault(tuple(names), []).append(t)
+    parts = []
+    for names, tables in groups.items():
+        # hashing skips nulls, so which columns are null is hashed too
+        nulls = F.concat(*[F.when(F.isnull(c), "1").otherwise("0") for c in names])
+        for layer, sign in ((raw, 1), (analytics, -1)):
+            parts.append(layer.where(F.col("log_type").isin(tables) & F.col("dt").rlike("^[0-9]{8}$")).select(
+                F.col("log_type").alias("table_name"), "dt", F.lit(sign).alias("sign"),
+                *[(F.xxhash64(F.lit(k), nulls, *names).cast("decimal(20,0)") * sign).alias(f"h{k}") for k in (0, 1)],
+            ))
+    days = reduce(DataFrame.unionByName, parts).groupBy("table_name", "dt").agg(
+        F.count_if(F.col("sign") > 0).alias("new"), F.count_if(F.col("sign") < 0).alias("old_count"),
+        F.sum("h0").alias("h0"), F.sum("h1").alias("h1"),
+    )
+    return days.where("new > 0 AND (new <> old_count OR h0 <> 0 OR h1 <> 0)").select("table_name", "dt", "old_count")
+
+
+def count_days(staging: DataFrame, raw: DataFrame, analytics: DataFrame, keys: DataFrame) -> DataFrame:
+    """The three layer counts of each ``table_name`` and ``dt`` in ``keys``, zeros included."""
+    rows = [(r["table_name"], r["dt"]) for r in keys.select("table_name", "dt").collect()]
+    tables, days = sorted({t for t, _ in rows}), sorted({d for _, d in rows})
+    wanted = F.col("log_type").isin(tables)
+    texts = [f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days]
+    layers = [
+        staging.where(wanted & F.substring("timestamp", 1, 10).isin(texts)).select(
+            F.col("log_type").alias("table_name"), F.translate(F.substring("timestamp", 1, 10), "-", "").alias("dt"), F.lit(0).alias("layer")
+        )
+    ]
+    for n, layer in ((1, raw), (2, analytics)):
+        layers.append(layer.where(wanted & F.col("dt").isin(days)).select(F.col("log_type").alias("table_name"), "dt", F.lit(n).alias("layer")))
+    counts = _count_layers(reduce(DataFrame.unionByName, layers))
+    return keys.select("table_name", "dt").join(counts, ["table_name", "dt"], "left").na.fill(0, list(COUNT_COLUMNS))
+
+
 def count_staging(staging: DataFrame, log_types: Iterable[str], dt: str) -> DataFrame:
     """Staging rows per requested log type for one day; 0 when there are none."""
     c = reconcile_counts(staging, _empty_layer(staging), _empty_layer(staging), log_types, [dt])

@@ -11,45 +11,63 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from fleetlog.config import (
     PARTITIONED_RECORD_SCHEMA,
     RAW_PREFIX,
     RECORD_COLUMNS,
     RECORD_SCHEMA,
+    STAGING_SCHEMA,
     TABLED_LOG_TYPES,
     VALIDATION_SCHEMA,
     analytics_tables,
     check_dt,
     check_table_name,
+    path_exists,
 )
 
 # Microseconds and the offset survive a JSON round trip with this pattern.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def _column_list(columns: Sequence[str] = RECORD_COLUMNS) -> str:
     # Backquotes keep reserved words such as `timestamp` intact.
     return ", ".join(f"`{c}`" for c in columns)
 
 
 class Warehouse:
-    """Raw, analytics, staging and validation tables under one root, in one catalog database."""
+    """Raw, analytics, staging and validation tables under one root, in one catalog database.
 
-    def __init__(self, spark: SparkSession, root: str, tables: Iterable[str] = TABLED_LOG_TYPES):
+    The tables outlive the session: a later ``create`` on the same root finds them again, also
+    where the session's catalog forgets them.  ``columns`` names the record columns of each
+    analytics table, by default all fifteen.  ``landed`` gives the raw and the staging rows if they
+    are kept elsewhere: they are read there, and the warehouse's own such tables stay unused.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: Iterable[str] = TABLED_LOG_TYPES,
+        columns: Mapping[str, Sequence[str]] | None = None,
+        landed: tuple[DataFrame, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = analytics_tables(tables)
         self.db = "fleetlog_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        self.columns = {t: tuple((columns or {}).get(t, RECORD_COLUMNS)) for t in self.tables}
+        self.landed = landed
+        for t, names in self.columns.items():
+            if len(set(names)) < len(names) or not set(names) <= set(RECORD_COLUMNS):
+                raise ValueError(f"unknown or repeated columns for {t}: {names}")
 
     # --- names and paths ---------------------------------------------------------------
 
@@ -67,41 +85,48 @@ class Warehouse:
     def staging_name(self) -> str:
         return f"{self.db}.staging"
 
+    @property
+    def origins_name(self) -> str:
+        """Lists the folders whose analytics rows and results the warehouse has taken over."""
+        return f"{self.db}.origins"
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
     # --- creation ------------------------------------------------------------------------
 
     def table_path(self, name: str) -> str:
-        """Folder of a managed table: the database's location plus the table name."""
+        """Folder of a table: the database's location plus the table name."""
         return self.path(name.split(".", 1)[1])
 
     def create(self) -> Warehouse:
-        """Create the database and every table if missing; existing data is untouched.
-
-        Tables are managed by the catalog under the warehouse root, so dropping a
-        partition also removes its files.
-        """
+        """Register the database and every table, with the partitions that already have a folder."""
         s = self.spark
         s.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}'")
+        day = PARTITIONED_RECORD_SCHEMA.fields[-1:]
+        json = f"json OPTIONS (timestampFormat \"{JSON_TIMESTAMP_FORMAT}\", mode 'FAILFAST')"
         for t in self.tables:
-            s.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.raw_name(t)} ({_ddl(PARTITIONED_RECORD_SCHEMA)}) USING json "
-                f"OPTIONS (timestampFormat \"{JSON_TIMESTAMP_FORMAT}\", mode 'FAILFAST') PARTITIONED BY (dt)"
-            )
-            s.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.analytics_name(t)} ({_ddl(PARTITIONED_RECORD_SCHEMA)}) USING parquet "
-                f"PARTITIONED BY (dt)"
-            )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.results_name} ({_ddl(VALIDATION_SCHEMA)}) USING parquet PARTITIONED BY (dt)"
-        )
-        s.sql(f"CREATE TABLE IF NOT EXISTS {self.staging_name} (`log_type` string, `timestamp` string) USING parquet")
+            self._register(self.raw_name(t), PARTITIONED_RECORD_SCHEMA.fields, json)
+            self._register(self.analytics_name(t), [RECORD_SCHEMA[c] for c in self.columns[t]] + day)
+        self._register(self.results_name, VALIDATION_SCHEMA.fields)
+        self._register(self.staging_name, STAGING_SCHEMA.fields)
+        self._register(self.origins_name, [StructField("folder", StringType())])
         return self
 
+    def _register(self, name: str, fields: Sequence[StructField], kind: str = "parquet") -> None:
+        if self.spark.catalog.tableExists(name):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        days = "PARTITIONED BY (dt)" if fields[-1].name == "dt" else ""
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {kind} {days} LOCATION '{self.table_path(name)}'")
+        if days and path_exists(self.spark, self.table_path(name)):
+            self.repair(name)
+
     # --- reading -------------------------------------------------------------------------
 
     def raw(self, log_type: str) -> DataFrame:
+        if self.landed is not None:
+            return self.landed[0].where(F.col("log_type") == log_type).select(*RECORD_COLUMNS, "dt")
         return self.spark.table(self.raw_name(log_type))
 
     def analytics(self, log_type: str) -> DataFrame:
@@ -111,13 +136,14 @@ class Warehouse:
         return _union([self.raw(t) for t in self.tables])
 
     def all_analytics(self) -> DataFrame:
-        return _union([self.analytics(t) for t in self.tables])
+        """The rows of every analytics table; columns that a table lacks are null."""
+        return _union([self.analytics(t).withColumn("log_type", F.lit(t)) for t in self.tables])
 
     def results(self) -> DataFrame:
         return self.spark.table(self.results_name)
 
     def staging(self) -> DataFrame:
-        return self.spark.table(self.staging_name)
+        return self.spark.table(self.staging_name) if self.landed is None else self.landed[1]
 
     # --- partitions ------------------------------------------------------------------------
 
@@ -170,15 +196,21 @@ class Warehouse:
         for_each_table(self.tables, land)
 
     def load_analytics(self, rows: DataFrame) -> None:
-        """Bulk-load existing columnar rows into the analytics tables (initial import)."""
+        """Take over existing columnar rows; the days that they cover are replaced, so a rerun is harmless."""
 
         def load(t: str) -> None:
-            part = rows.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt").hint("rebalance", "dt")
-            part.write.mode("append").partitionBy("dt").parquet(self.table_path(self.analytics_name(t)))
-            self.repair(self.analytics_name(t))
+            self.overwrite_days(self.analytics_name(t), rows.where(F.col("log_type") == t).hint("rebalance", "dt"))
 
         for_each_table(self.tables, load)
 
+    def take_over(self, folder: str, analytics: DataFrame | None, results: DataFrame) -> None:
+        """Fill a new warehouse with earlier analytics rows and results, once; later calls do nothing."""
+        if self.spark.table(self.origins_name).isEmpty():
+            if analytics is not None:
+                self.load_analytics(analytics)
+            self.overwrite_days(self.results_name, results)
+            self.append_rows(self.origins_name, self.spark.createDataFrame([(folder,)], "folder string"))
+
     def promote_partition(self, log_type: str, dt: str) -> None:
         """Replace one day of ``<type>`` with that day of ``raw_<type>``; idempotent.
 
@@ -188,10 +220,7 @@ class Warehouse:
         if log_type.startswith(RAW_PREFIX):
             raise ValueError(f"cannot promote a raw table: {log_type}")
         check_dt(dt)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.analytics_name(log_type)} PARTITION (dt = '{dt}') "
-            f"SELECT {_column_list()} FROM {self.raw_name(log_type)} WHERE dt = '{dt}'"
-        )
+        self.overwrite_partition(self.analytics_name(log_type), dt, self.raw(log_type).where(F.col("dt") == dt))
 
     def promote_days(self, log_type: str, dts: Sequence[str]) -> None:
         """Promote or backfill several days of one table.
@@ -243,10 +272,24 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def drop_partitions(self, table: str, dts: Iterable[str]) -> None:
-        specs = ", ".join(f"PARTITION (dt = '{check_dt(d)}')" for d in dict.fromkeys(dts))
-        if specs:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    def expire(self, table: str, cut: _dt.datetime) -> None:
+        """Remove the rows of a day-partitioned table whose ``event_timestamp`` is before ``cut``.
+
+        Days that are wholly older are dropped, days that also hold later rows are rewritten, and
+        all others stay untouched.  Deciding takes one row per day, never the rows themselves.
+        """
+        old = F.coalesce(F.col("event_timestamp") < F.lit(cut), F.lit(False))
+        days = self.spark.table(table).groupBy("dt").agg(F.count_if(old).alias("old"), F.count_if(~old).alias("kept"))
+        found = days.where("old > 0").collect()
+        shared = [r["dt"] for r in found if r["kept"]]
+        if shared:
+            staged = self.path("_staging", uuid.uuid4().hex)
+            self.spark.table(table).where(F.col("dt").isin(shared) & ~old).write.parquet(staged)
+        for r in found:
+            kept = self.spark.read.parquet(staged) if r["kept"] else self.spark.createDataFrame([], self.spark.table(table).schema)
+            self.overwrite_partition(table, r["dt"], kept.where(F.col("dt") == r["dt"]))
+            if not r["kept"]:  # now without rows
+                self.spark.sql(f"ALTER TABLE {table} DROP PARTITION (dt = '{r['dt']}')")
 
 
 def for_each_table(tables: Sequence[str], work: Callable[[str], None], max_parallel: int = 4) -> None:
@@ -267,7 +310,7 @@ def for_each_table(tables: Sequence[str], work: Callable[[str], None], max_paral
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 

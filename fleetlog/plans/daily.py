@@ -13,10 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.config import VALIDATION_SCHEMA, check_dt, dt_as_day, fresh_dir
+from fleetlog.config import VALIDATION_SCHEMA, check_dt, fresh_dir
 from fleetlog.operators import reconcile as R
 from fleetlog.operators import warehouse as W
 from fleetlog.plans import defaults as D
+from fleetlog.plans.warehousing import open_warehouse
 from fleetlog.sources.tables import read_table
 
 # Incoming rows of the default upsert: one replaces a stored key, one adds a key, and a
@@ -28,10 +29,6 @@ DEFAULT_INCOMING = (
 )
 
 
-def _store_results(wh: W.Warehouse, stored: DataFrame) -> None:
-    wh.overwrite_days(wh.results_name, stored.select(*VALIDATION_SCHEMA.fieldNames()))
-
-
 def upsert_into(wh: W.Warehouse, incoming: DataFrame) -> None:
     """Merge ``incoming`` (with a ``seq`` order column) into the stored results by (table_name, dt).
 
@@ -39,8 +36,6 @@ def upsert_into(wh: W.Warehouse, incoming: DataFrame) -> None:
     the warehouse first, because a table cannot be overwritten from a read of itself.
     """
     days = sorted({r["dt"] for r in incoming.select("dt").distinct().collect()})  # bounded by the request
-    for d in days:
-        check_dt(d)
     current = wh.results().where(F.col("dt").isin(days))
     merged = R.merge_counts(current, incoming)
     staged = wh.path("_staging", fresh_dir(wh.spark, "results").rsplit("/", 1)[1])
@@ -49,16 +44,15 @@ def upsert_into(wh: W.Warehouse, incoming: DataFrame) -> None:
 
 
 def _incoming_frame(spark: SparkSession, rows) -> DataFrame:
-    data = [(i, *r) for i, r in enumerate(rows)]
+    data = [(i, *r[:-1], check_dt(r[-1])) for i, r in enumerate(rows)]
     return spark.createDataFrame(
         data, "seq int, table_name string, stage_count bigint, raw_count bigint, analysis_count bigint, dt string"
     )
 
 
-def upsert_counts(spark: SparkSession, root: str, incoming=DEFAULT_INCOMING) -> DataFrame:
+def upsert_counts(spark: SparkSession, root: str | None, incoming=DEFAULT_INCOMING, warehouse: str | None = None) -> DataFrame:
     """Insert or replace validation results by (table_name, dt); returns the stored table afterwards."""
-    wh = W.Warehouse(spark, fresh_dir(spark, "warehouse")).create()
-    _store_results(wh, read_table(spark, root, "validation_counts"))
+    wh = open_warehouse(spark, root, warehouse)
     upsert_into(wh, _incoming_frame(spark, incoming))
     return wh.results().select(*VALIDATION_SCHEMA.fieldNames())
 
@@ -67,49 +61,43 @@ def _gate(counts: DataFrame, dt: str) -> None:
     R.raise_if_rows(counts.where(R.mismatch_condition()), f"row counts differ on {dt}")
 
 
-def validate_day(spark: SparkSession, root: str, dt: str = D.DAY, tables=D.TABLES, fail: bool = False) -> DataFrame:
+def validate_day(
+    spark: SparkSession, root: str | None, dt: str = D.DAY, tables=D.TABLES, fail: bool = True, warehouse: str | None = None
+) -> DataFrame:
     """Count the day in three layers, upsert the counts, and return the whole stored results.
 
-    With ``fail`` the job raises ``ValidationFailed`` naming every table whose counts
-    differ, after the counts are stored.
+    After the counts are stored, the job raises ``ValidationFailed`` naming every table whose
+    counts differ, unless ``fail`` is off.  In a lasting warehouse, its analytics rows count
+    and the results stay for later runs; else those under ``root`` do.
     """
     check_dt(dt)
-    counts = R.reconcile_counts(
-        read_table(spark, root, "staging"),
-        read_table(spark, root, "raw_logs"),
-        read_table(spark, root, "analytics_logs"),
-        tables,
-        [dt],
-    )
-    wh = W.Warehouse(spark, fresh_dir(spark, "warehouse")).create()
-    _store_results(wh, read_table(spark, root, "validation_counts"))
+    wh = open_warehouse(spark, root, warehouse, tables)
+    analytics = wh.all_analytics() if warehouse else read_table(spark, root, "analytics_logs")
+    counts = R.reconcile_counts(wh.staging(), wh.all_raw(), analytics, tables, [dt])
     upsert_into(wh, counts.withColumn("seq", F.lit(0)))
     if fail:
-        _gate(wh.results().where(F.col("dt") == dt).join(F.broadcast(counts.select("table_name")), "table_name", "left_semi"), dt)
+        _gate(wh.results().where((F.col("dt") == dt) & F.col("table_name").isin(list(tables))), dt)
     return wh.results().select(*VALIDATION_SCHEMA.fieldNames())
 
 
 def run_daily(
     spark: SparkSession,
-    root: str,
+    root: str | None,
     dt: str = D.DAY,
     tables=D.TABLES,
     anchor: _dt.date = D.ANCHOR,
-    fail: bool = False,
+    fail: bool = True,
+    warehouse: str | None = None,
+    columns=None,
 ) -> DataFrame:
     """Provision, promote, count, store and gate one day; returns the day's stored rows.
 
-    The given tables are imported into a new warehouse first.  With ``fail`` the run
-    raises when a requested table has no stored row or its three counts differ.
+    Only that day is read and written.  In a lasting warehouse, the days and results of earlier
+    runs stay.  The run raises ``ValidationFailed`` when a requested table has no stored row or
+    its three counts differ, unless ``fail`` is off; what it promoted and stored stays then too.
     """
     check_dt(dt)
-    # Import what the day's run reads: that raw day, that staging day, the stored results.
-    # The analytics day is rebuilt from raw, so no analytics rows need importing.
-    wh = W.Warehouse(spark, fresh_dir(spark, "warehouse"), tables).create()
-    wh.land_raw(read_table(spark, root, "raw_logs").where(F.col("dt") == dt))
-    staged = read_table(spark, root, "staging").where(F.col("timestamp").startswith(dt_as_day(dt)))
-    wh.append_rows(wh.staging_name, staged)
-    _store_results(wh, read_table(spark, root, "validation_counts"))
+    wh = open_warehouse(spark, root, warehouse, tables, columns)
     days = W.seven_days(anchor)
     for t in wh.tables:
         wh.add_partitions(wh.raw_name(t), days)
@@ -120,10 +108,39 @@ def run_daily(
     day = wh.results().where(F.col("dt") == dt).select(*VALIDATION_SCHEMA.fieldNames())
     if fail:
         R.raise_if_rows(R.find_missing_results(wh.results(), wh.tables, dt), f"no stored result on {dt}")
-        _gate(day.join(F.broadcast(counts.select("table_name")), "table_name", "left_semi"), dt)
+        _gate(day.where(F.col("table_name").isin(wh.tables)), dt)
     return day
 
 
+def repromote_stale_days(
+    spark: SparkSession, root: str | None, tables=D.TABLES, columns=None, warehouse: str | None = None
+) -> DataFrame:
+    """Promote again every day whose analytics copy is missing or differs from raw, and no other.
+
+    A day differs if raw and analytics don't hold the same rows equally often, in the columns
+    configured for its table.  Both sides are reduced to one fingerprint per day; no row is
+    joined.  Stale days are replaced by their raw rows, and their fresh counts are stored.
+
+    Returns one row per stale day: ``old_count``, its analytics rows before, and the rows in
+    staging, raw and analytics now.  In a lasting warehouse a second run finds nothing to do.
+    """
+    wh = open_warehouse(spark, root, warehouse, tables, columns)
+    analytics = wh.all_analytics() if warehouse else read_table(spark, root, "analytics_logs")
+    stale = {t: {} for t in wh.tables}
+    for r in R.find_stale_days(wh.all_raw(), analytics, wh.columns).collect():  # at most one row per table and day
+        stale[r["table_name"]][r["dt"]] = r["old_count"]
+    W.for_each_table([t for t in wh.tables if stale[t]], lambda t: wh.promote_days(t, sorted(stale[t])))
+    keys = spark.createDataFrame(
+        [(t, dt, n) for t, days in stale.items() for dt, n in days.items()], "table_name string, dt string, old_count long"
+    )
+    counts = R.count_days(wh.staging(), wh.all_raw(), wh.all_analytics(), keys)
+    path = wh.path("_staging", fresh_dir(spark, "stale").rsplit("/", 1)[1])
+    keys.join(counts, ["table_name", "dt"]).write.parquet(path)
+    report = spark.read.parquet(path)
+    upsert_into(wh, report.withColumn("seq", F.lit(0)))
+    return report.select("table_name", "dt", "old_count", *R.COUNT_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the default
 # parameters above; tests compare the jobs with it.
 

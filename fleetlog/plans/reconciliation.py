@@ -52,16 +52,16 @@ def reconcile_verdict(spark: SparkSession, root: str, table: str = "auth", dt: s
     return R.reconcile_verdict(*_layers(spark, root), table, dt)
 
 
-def find_mismatches(spark: SparkSession, root: str, dt: str = D.RESULTS_DAY, fail: bool = False) -> DataFrame:
-    """Stored results of the day whose counts disagree; with ``fail`` the run raises naming them."""
+def find_mismatches(spark: SparkSession, root: str, dt: str = D.RESULTS_DAY, fail: bool = True) -> DataFrame:
+    """Stored results of the day whose counts disagree; the run raises naming them, unless ``fail`` is off."""
     out = R.find_mismatches(read_table(spark, root, "validation_counts"), dt)
     return R.raise_if_rows(out, f"counts differ on {dt}") if fail else out
 
 
 def find_missing_results(
-    spark: SparkSession, root: str, tables=D.TABLES, dt: str = D.RESULTS_DAY, fail: bool = False
+    spark: SparkSession, root: str, tables=D.TABLES, dt: str = D.RESULTS_DAY, fail: bool = True
 ) -> DataFrame:
-    """Requested tables with no stored result for the day; with ``fail`` the run raises naming them."""
+    """Requested tables with no stored result for the day; the run raises naming them, unless ``fail`` is off."""
     out = R.find_missing_results(read_table(spark, root, "validation_counts"), tables, dt)
     return R.raise_if_rows(out, f"no stored result on {dt}") if fail else out
 

@@ -1,8 +1,8 @@
 """Warehouse jobs: landing, promotion, partition upkeep, retention and the unified view.
 
-Jobs that write build a warehouse in a new folder under the cluster's shared folder
-(``spark.checkpoint.dir``), import the given tables into it, do their work with catalog
-statements and return what the tables hold afterwards.
+Jobs that write take ``warehouse``, the folder of a warehouse that lasts.  Later runs find there
+what earlier ones promoted and stored.  Without it, they work in a new folder under the cluster's
+shared folder (``spark.checkpoint.dir``) and return what the tables hold afterwards.
 """
 
 from __future__ import annotations
@@ -20,27 +20,30 @@ from fleetlog.sources.tables import read_table
 RECORD_AND_DT = list(RECORD_COLUMNS) + ["dt"]
 
 
-def open_warehouse(spark: SparkSession, root: str, tables=D.TABLES, raw: bool = True, analytics: bool = True,
-                   raw_days=None) -> W.Warehouse:
-    """A new warehouse holding the given raw and analytics rows of the configured tables.
+def open_warehouse(spark: SparkSession, root: str | None, warehouse: str | None = None, tables=D.TABLES, columns=None) -> W.Warehouse:
+    """The lasting warehouse in the folder ``warehouse``, or an empty one for this run.
 
-    ``raw_days`` limits the raw import to the days a job reads; the filter reaches the
-    Parquet scan, so other days are skipped by row-group statistics.
+    Raw and staging rows are read where they landed, in the tables under ``root``; with no
+    ``root``, the warehouse's own are used.  A lasting warehouse first takes over the
+    analytics rows and validation results found under ``root``, once; one for a single run
+    takes over the results only.
     """
-    wh = W.Warehouse(spark, fresh_dir(spark, "warehouse"), tables).create()
-    if raw:
-        rows = read_table(spark, root, "raw_logs")
-        if raw_days is not None:
-            rows = rows.where(F.col("dt").isin([check_dt(d) for d in raw_days]))
-        wh.land_raw(rows)
-    if analytics:
-        wh.load_analytics(read_table(spark, root, "analytics_logs"))
+    landed = (read_table(spark, root, "raw_logs"), read_table(spark, root, "staging")) if root else None
+    wh = W.Warehouse(spark, warehouse or fresh_dir(spark, "warehouse"), tables, columns, landed).create()
+    if root:
+        analytics = read_table(spark, root, "analytics_logs") if warehouse else None
+        wh.take_over(root, analytics, read_table(spark, root, "validation_counts"))
     return wh
 
 
-def _unconfigured(df: DataFrame, wh: W.Warehouse) -> DataFrame:
-    """Rows of log types the warehouse has no table for; they pass through unchanged."""
-    return df.where(~F.col("log_type").isin(wh.tables) | F.col("log_type").isNull()).select(*RECORD_AND_DT)
+def analytics_after(spark: SparkSession, root: str | None, wh: W.Warehouse, days, lasting: bool) -> DataFrame:
+    """The analytics rows once ``days`` are promoted; only these days were written in a single run's warehouse."""
+    if lasting:
+        return wh.all_analytics()
+    promoted = F.coalesce(F.col("log_type").isin(wh.tables) & F.col("dt").isin(list(days)), F.lit(False))
+    return wh.all_analytics().select(*RECORD_AND_DT).unionByName(
+        read_table(spark, root, "analytics_logs").where(~promoted).select(*RECORD_AND_DT)
+    )
 
 
 def scan_partition(spark: SparkSession, root: str, layer: str = "raw", log_type: str = "auth", dt: str = D.DAY) -> DataFrame:
@@ -52,29 +55,41 @@ def scan_partition(spark: SparkSession, root: str, layer: str = "raw", log_type:
     return W.scan_partition(read_table(spark, root, names[layer]), log_type, dt)
 
 
-def promote_partition(spark: SparkSession, root: str, log_type: str = "auth", dt: str = D.DAY) -> DataFrame:
+def promote_partition(
+    spark: SparkSession, root: str | None, log_type: str = "auth", dt: str = D.DAY, warehouse: str | None = None
+) -> DataFrame:
     """Replace one analytics day with its raw day; returns the analytics table afterwards."""
     check_dt(dt)
-    wh = open_warehouse(spark, root, [log_type], raw_days=[dt])
+    wh = open_warehouse(spark, root, warehouse, [log_type])
     wh.promote_partition(log_type, dt)
-    return wh.all_analytics().select(*RECORD_AND_DT).unionByName(_unconfigured(read_table(spark, root, "analytics_logs"), wh))
+    return analytics_after(spark, root, wh, [dt], bool(warehouse))
 
 
-def promote_tables(spark: SparkSession, root: str, tables=D.TABLES, dts=D.DAYS) -> DataFrame:
+def promote_tables(spark: SparkSession, root: str | None, tables=D.TABLES, dts=D.DAYS, warehouse: str | None = None) -> DataFrame:
     """Promote or backfill days for every configured table; returns the analytics table afterwards."""
     days = [check_dt(d) for d in dts]
-    wh = open_warehouse(spark, root, tables, raw_days=days)
+    wh = open_warehouse(spark, root, warehouse, tables)
     W.for_each_table(wh.tables, lambda t: wh.promote_days(t, days))
-    return wh.all_analytics().select(*RECORD_AND_DT).unionByName(_unconfigured(read_table(spark, root, "analytics_logs"), wh))
+    return analytics_after(spark, root, wh, days, bool(warehouse))
+
 
+def provision_partitions(
+    spark: SparkSession, root: str | None, anchor: _dt.date = D.ANCHOR, tables=D.TABLES, warehouse: str | None = None
+) -> DataFrame:
+    """Ensure seven daily partitions around ``anchor`` on every raw and analytics table; list all.
 
-def provision_partitions(spark: SparkSession, root: str, anchor: _dt.date = D.ANCHOR, tables=D.TABLES) -> DataFrame:
-    """Ensure seven daily partitions around ``anchor`` on every raw and analytics table; list all."""
-    wh = open_warehouse(spark, root, tables)
+    No row is copied: days that hold rows under ``root`` are registered by name.
+    """
+    wh = open_warehouse(spark, root, warehouse, tables)
+    held = {}
+    if root:
+        found = W.distinct_partitions(read_table(spark, root, "raw_logs"), read_table(spark, root, "analytics_logs"))
+        for r in found.collect():  # one row per table and day
+            held.setdefault(r["table_name"], []).append(r["dt"])
     days = W.seven_days(anchor)
     for t in wh.tables:
-        wh.add_partitions(wh.raw_name(t), days)
-        wh.add_partitions(wh.analytics_name(t), days)
+        wh.add_partitions(wh.raw_name(t), held.get(RAW_PREFIX + t, []) + days)
+        wh.add_partitions(wh.analytics_name(t), held.get(t, []) + days)
     return wh.list_partitions()
 
 
@@ -104,37 +119,28 @@ def repair_partitions(spark: SparkSession, root: str, tables=D.TABLES) -> DataFr
     )
 
 
-def apply_retention(spark: SparkSession, root: str, as_of: _dt.datetime = D.AS_OF, hours: float = 72.0, tables=D.TABLES) -> DataFrame:
+def apply_retention(
+    spark: SparkSession, root: str | None, as_of: _dt.datetime = D.AS_OF, hours: float = 72.0, tables=D.TABLES,
+    warehouse: str | None = None,
+) -> DataFrame:
     """Expire raw rows older than ``as_of - hours``; returns the raw table afterwards.
 
-    Days whose newest row is before the cut are dropped as partitions; a day that
-    straddles the cut is rewritten with its rows at or after the cut; newer days are
-    not touched.  Deciding needs one min/max row per day, never the rows themselves.
+    In a lasting warehouse its own raw tables are cut in place.  Otherwise the rows under
+    ``root`` are landed first, but only from a day before the cut on, as older ones would
+    go at once.
     """
     cut = as_of - _dt.timedelta(hours=hours)
-    cut_col = F.lit(cut).cast("timestamp")
-    wh = open_warehouse(spark, root, tables, analytics=False)
-    for t in wh.tables:
-        name = wh.raw_name(t)
-        spans = wh.raw(t).groupBy("dt").agg(
-            F.max("event_timestamp").alias("newest"), F.min("event_timestamp").alias("oldest")
-        ).select("dt", (F.col("newest") < cut_col).alias("expired"), (F.col("oldest") < cut_col).alias("straddles"))
-        rows = spans.collect()  # one row per day of the table
-        expired = [r["dt"] for r in rows if r["expired"]]
-        boundary = [r["dt"] for r in rows if r["straddles"] and not r["expired"]]
-        if boundary:
-            staged = wh.path("_staging", fresh_dir(spark, f"retention-{t}").rsplit("/", 1)[1])
-            wh.raw(t).where(F.col("dt").isin(boundary) & (F.col("event_timestamp") >= cut_col)).select(
-                *RECORD_AND_DT
-            ).write.parquet(staged)
-            kept = spark.read.parquet(staged)
-            for d in boundary:
-                wh.overwrite_partition(name, d, kept.where(F.col("dt") == d))
-        # The tables are managed, so dropping an expired day also removes its files.
-        wh.drop_partitions(name, expired)
-    raw = read_table(spark, root, "raw_logs")
-    others = _unconfigured(raw, wh).where(F.col("event_timestamp") >= cut_col)
-    return wh.all_raw().select(*RECORD_AND_DT).unionByName(others)
+    wh = W.Warehouse(spark, warehouse or fresh_dir(spark, "warehouse"), tables).create()
+    recent = None
+    if not warehouse:
+        recent = read_table(spark, root, "raw_logs").where(F.col("event_timestamp") >= F.lit(cut - _dt.timedelta(days=1)))
+        wh.land_raw(recent)
+    W.for_each_table(wh.tables, lambda t: wh.expire(wh.raw_name(t), cut))
+    kept = wh.all_raw().select(*RECORD_AND_DT)
+    if warehouse:
+        return kept
+    untabled = ~F.coalesce(F.col("log_type").isin(wh.tables), F.lit(False)) & (F.col("event_timestamp") >= F.lit(cut))
+    return kept.unionByName(recent.where(untabled).select(*RECORD_AND_DT))
 
 
 def project_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_upsert_twice_is_idempotent(spark, small):
     from fleetlog.operators import warehouse as W
 
     wh = W.Warehouse(spark, fresh_dir(spark, "test-upsert")).create()
-    daily._store_results(wh, read_table(spark, small, "validation_counts"))
+    wh.overwrite_days(wh.results_name, read_table(spark, small, "validation_counts"))
     incoming = daily._incoming_frame(spark, daily.DEFAULT_INCOMING)
     daily.upsert_into(wh, incoming)
     daily.upsert_into(wh, incoming)
