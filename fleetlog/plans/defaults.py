@@ -19,3 +19,5 @@ AS_OF = dt.datetime(2026, 5, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 # The collection instant of a batch collection run.
 COLLECTED_AT = dt.datetime(2026, 5, 1, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
 TABLES = TABLED_LOG_TYPES
+# Texts that a ranked search looks for.
+SEARCHES = ("failed password for root", "disk error", "Out of memory: killed process", "session opened")

@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.config import fresh_dir
+from fleetlog.config import check_dt, fresh_dir
 from fleetlog.operators import monitor as M
+from fleetlog.operators import ranked_search as Rs
 from fleetlog.operators import reports as Rp
 from fleetlog.operators import search as S
 from fleetlog.plans import defaults as D
@@ -44,6 +45,27 @@ def build_search_index(spark: SparkSession, root: str, target: str | None = None
     return spark.read.schema(schema).parquet(target).select("token", "dt", "doc_count", "occurrences")
 
 
+def index_logs(spark: SparkSession, root: str, index: str, dts=None) -> None:
+    """Add analytics days to the word index in the folder ``index``, by default all; indexed days are replaced."""
+    logs = read_table(spark, root, "analytics_logs")
+    Rs.write_index(logs if dts is None else logs.where(F.col("dt").isin([check_dt(d) for d in dts])), index)
+
+
+def ranked_log_search(
+    spark: SparkSession, root: str | None, searches=D.SEARCHES, k: int = 10, index: str | None = None
+) -> DataFrame:
+    """The best-matching analytics rows for each search text, from a stored word index.
+
+    ``index`` is the index's folder; the first search builds it and later ones only read it,
+    without ``root``.  Days that change are indexed anew by ``index_logs``.  With no folder given,
+    the index serves this call alone.
+    """
+    index = index or fresh_dir(spark, "word-index")
+    if not Rs.index_exists(spark, index):
+        index_logs(spark, root, index)
+    return Rs.ranked_search(spark, index, searches, k, fresh_dir(spark, "best-hits"))
+
+
 # --- dashboards ------------------------------------------------------------------------------
 
 
@@ -407,3 +429,27 @@ WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.hostname = src.hostname AND e.log_type
 def host_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a host's row count for a log type floods or drops against its own recent median."""
     return Rp.host_volume_anomalies(read_table(spark, root, "raw_logs"))
+
+RANKED_LOG_SEARCH_SQL = r"""
+WITH records AS (
+  SELECT event_timestamp, hostname, log_type, program, message, row_number() OVER () AS number,
+         regexp_extract_all(lower(message), '[\p{L}\p{Nd}]+') AS words
+  FROM analytics_logs WHERE regexp_matches(lower(message), '[\p{L}\p{Nd}]')
+), totals AS (SELECT count(*) AS size, avg(len(words)) AS mean FROM records),
+asked AS (
+  SELECT DISTINCT search, unnest(regexp_extract_all(lower(search), '[\p{L}\p{Nd}]+')) AS token
+  FROM (VALUES ('failed password for root'), ('disk error'), ('Out of memory: killed process'), ('session opened')) s(search)
+), postings AS (
+  SELECT number, token, count(*) AS uses FROM (SELECT number, unnest(words) AS token FROM records)
+  WHERE token IN (SELECT token FROM asked) GROUP BY ALL
+), weights AS (
+  SELECT token, ln(1 + ((SELECT size FROM totals) - count(*) + 0.5) / (count(*) + 0.5)) AS rarity FROM postings GROUP BY token
+), scores AS (
+  SELECT search, number, round(sum(rarity * 2.2 * uses / (uses + 1.2 * (0.25 + 0.75 * len(words) / mean))), 6) AS score
+  FROM asked JOIN postings USING (token) JOIN weights USING (token) JOIN records USING (number), totals GROUP BY ALL
+)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, event_timestamp DESC, hostname NULLS FIRST,
+         message NULLS FIRST, log_type NULLS FIRST, program NULLS FIRST) AS INTEGER) AS rank,
+       score, event_timestamp, hostname, log_type, program, message
+FROM scores JOIN records USING (number) QUALIFY rank <= 10
+"""
