@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.config import TABLED_LOG_TYPES, VALIDATION_SCHEMA, check_dt, check_table_name, dt_as_day
+from fleetlog.config import RECORD_COLUMNS, TABLED_LOG_TYPES, VALIDATION_SCHEMA, check_dt, check_table_name, dt_as_day
 from fleetlog.functions.timefmt import day_of_timestamp_text
 
 COUNT_COLUMNS = ("stage_count", "raw_count", "analysis_count")
@@ -147,6 +147,36 @@ def find_stale_days(raw: DataFrame, analytics: DataFrame, columns: Mapping[str,
     return days.where("new > 0 AND (new <> old_count OR h0 <> 0 OR h1 <> 0)").select("table_name", "dt", "old_count")
 
 
+def row_differences(raw: DataFrame, analytics: DataFrame, scratch: str, parts: int = 4096) -> DataFrame:
+    """The distinct rows that the two layers don't hold equally often, with both numbers of copies.
+
+    Each day's rows are dealt into ``parts`` parts by a hash of the whole row, and the layers are first
+    compared by the parts' fingerprints (see ``find_stale_days``).  Only rows of parts that differ are
+    then shuffled and compared, column by column.  The differing parts are written to ``scratch``, an
+    unused folder, so that Spark knows their size when it joins them.
+    """
+    columns = [*RECORD_COLUMNS, "dt"]
+    nulls = F.concat(*[F.when(F.isnull(c), "1").otherwise("0") for c in columns])
+    layers = [
+        layer.select(*columns, F.lit(sign).alias("sign"), F.xxhash64(nulls, *columns).alias("hash"))
+        .withColumn("part", F.pmod("hash", F.lit(parts))).withColumn("day", F.coalesce("dt", F.lit("")))
+        for layer, sign in ((raw, 1), (analytics, -1))
+    ]
+    rows = layers[0].unionByName(layers[1])
+    # within a part, rows that differ but for a chance of 2^-64 have other hashes; a second hash makes that 2^-128
+    second = F.xxhash64(F.lit(1), nulls, *columns)
+    sums = rows.groupBy("day", "part").agg(
+        *[F.sum(h.cast("decimal(20,0)") * F.col("sign")).alias(f"h{k}") for k, h in enumerate((F.col("hash"), second))],
+        F.sum("sign").alias("n"),
+    )
+    sums.where("n <> 0 OR h0 <> 0 OR h1 <> 0").select("day", "part").write.parquet(scratch)
+    apart = rows.join(raw.sparkSession.read.parquet(scratch), ["day", "part"], "left_semi")
+    copies = apart.groupBy(*columns).agg(
+        F.count_if(F.col("sign") > 0).alias("raw_copies"), F.count_if(F.col("sign") < 0).alias("analytics_copies")
+    )
+    return copies.where("raw_copies <> analytics_copies")
+
+
 def count_days(staging: DataFrame, raw: DataFrame, analytics: DataFrame, keys: DataFrame) -> DataFrame:
     """The three layer counts of each ``table_name`` and ``dt`` in ``keys``, zeros included."""
     rows = [(r["table_name"], r["dt"]) for r in keys.select("table_name", "dt").collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlog.config import fresh_dir
 from fleetlog.operators import reconcile as R
 from fleetlog.plans import defaults as D
 from fleetlog.sources.tables import read_table
@@ -71,6 +72,12 @@ def read_counts(spark: SparkSession, root: str, dt: str = D.RESULTS_DAY) -> Data
     return R.read_counts(read_table(spark, root, "validation_counts"), dt)
 
 
+def layer_row_differences(spark: SparkSession, root: str) -> DataFrame:
+    """The very rows in which raw and analytics differ, with how often each layer holds them."""
+    raw, analytics = (read_table(spark, root, name) for name in ("raw_logs", "analytics_logs"))
+    return R.row_differences(raw, analytics, fresh_dir(spark, "differing-parts"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the default
 # parameters above; tests compare the jobs with it.
 
@@ -151,3 +158,9 @@ WHERE NOT EXISTS (SELECT 1 FROM validation_counts v WHERE v.table_name = t AND v
 READ_COUNTS_SQL = """
 SELECT table_name, stage_count, raw_count, analysis_count, dt FROM validation_counts WHERE dt = '20260309'
 """
+
+LAYER_ROW_DIFFERENCES_SQL = """
+SELECT * EXCLUDE (layer), CAST(count_if(layer = 0) AS BIGINT) AS raw_copies, CAST(count_if(layer = 1) AS BIGINT) AS analytics_copies
+FROM (SELECT *, 0 AS layer FROM raw_logs UNION ALL SELECT *, 1 FROM analytics_logs)
+GROUP BY ALL HAVING count_if(layer = 0) <> count_if(layer = 1)
+"""
