@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlog.config import fresh_dir
 from fleetlog.llm.documents import identified, packed
 
 
@@ -25,34 +29,48 @@ def drop_common_lines(docs: DataFrame, documents: int = 3, shortest: int = 20) -
     """Drop lines found in ``documents`` documents or more, except in the one with the largest id.
 
     Lines are compared without ASCII white space at their ends and with A-Z in lower case;
-    lines shorter than ``shortest`` characters then always stay.  Lines are exploded to 128-bit
-    hashes, distinct documents are counted per hash with partial sums before each shuffle, and
-    what stays is put together again in its old order.  Only hashes are shuffled by line; each
-    text moves once, to meet the hashes that it loses.
+    lines shorter than ``shortest`` characters then always stay.  Texts are exploded to 128-bit
+    hashes of their lines, the distinct documents of each hash are counted, and what stays is put
+    together again in its old order.  A line that many documents share makes one row per batch,
+    which lists them, not one per document.  The common lines alone are written to the shared
+    folder, so Spark knows how many there are: few are sent to every task, and many are
+    joined.  Each text moves once, to meet the hashes that it loses.
 
     Returns ``row`` (the input row), ``text`` (lines that stay), ``n_lines`` (before dropping)
     and ``n_dropped`` for each row.  A null or empty text is one empty line.  Rows that share
-    a ``doc_id`` are one document, and so are all rows without one, which counts as the
-    largest id.  An empty table gives an empty result.
+    a ``doc_id`` are one document.  Rows without one are told apart by their texts and count as
+    larger than all others.  An empty table gives an empty result.
     """
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, at = [], []
+            holders = defaultdict(list)
             for i, text in enumerate(batch.column("text")):
-                found = {_key(line, shortest) for line in text.as_buffer().to_pybytes().split(b"\n")} - {None}
-                keys += found
-                at += [i] * len(found)
-            take = pa.array(at, pa.int32())
+                for line in {_key(line, shortest) for line in text.as_buffer().to_pybytes().split(b"\n")} - {None}:
+                    holders[line].append(i)
+            ends = pa.array(np.cumsum([0, *map(len, holders.values())]), pa.int32())
+            at = pa.array(chain.from_iterable(holders.values()), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), batch.column("doc").take(take), batch.column("version").take(take)],
-                ["line", "doc", "version"],
+                [
+                    pa.array(list(holders), pa.binary()),
+                    pa.ListArray.from_arrays(ends, batch.column("doc").take(at)),
+                    pa.ListArray.from_arrays(ends, batch.column("version").take(at)),
+                ],
+                ["line", "docs", "versions"],
             )
 
-    lines = identified(docs).select("doc", "version", "text").mapInArrow(exploded, "line binary, doc long, version int")
-    holders = lines.select("line", "doc").distinct().groupBy("line").agg(F.count("*").alias("holders"), F.max("doc").alias("last"))
+    texts = identified(docs).select("doc", "version", "text")
+    lines = texts.mapInArrow(exploded, "line binary, docs array<long>, versions array<int>")
+    # any few documents of a batch tell whether a line has enough of them
+    few = F.slice(F.array_distinct("docs"), 1, documents)
+    holders = lines.select("line", few.alias("few"), F.array_max("docs").alias("last")).groupBy("line").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("few")))).alias("holders"), F.max("last").alias("last")
+    )
+    path = fresh_dir(docs.sparkSession, "common-lines")
+    holders.where(F.col("holders") >= documents).select("line", "last").write.parquet(path)
     lost = (
-        lines.join(holders.where(F.col("holders") >= documents), "line")
+        lines.join(docs.sparkSession.read.parquet(path), "line")
+        .select("line", "last", F.inline(F.arrays_zip(F.col("docs").alias("doc"), F.col("versions").alias("version"))))
         .where("doc <> last")
         .groupBy("doc", "version")
         .agg(F.collect_set("line").alias("lost"))
