@@ -11,7 +11,7 @@ from fleetlog.config import BUSINESS_ZONE, TABLED_LOG_TYPES
 from fleetlog.functions import metrics, services
 from fleetlog.functions.text import DEBUG, ERROR, INFO, UNKNOWN, WARN, level
 from fleetlog.functions.timefmt import day_in_zone, local_date, seconds_between
-from fleetlog.operators.sequences import distinct_by_bucket, with_previous
+from fleetlog.operators.sequences import with_previous
 from fleetlog.sources.tables import spread
 
 
@@ -204,43 +204,26 @@ def detect_silent_sources(
 ) -> DataFrame:
     """Stretches longer than ``gap`` without events, per expected host and log type, up to ``as_of``.
 
-    Events are reduced to distinct instants per source (a map-side combinable aggregate)
-    before the window computes the next instant, so repeated rows create no silence and
-    the window sorts at most one row per distinct instant.  The expected-source list is
-    bounded by the fleet inventory and is broadcast into the joins.
+    Events are reduced to the first and last of each source and span as long as the gap before
+    they are shuffled: no silence fits into such a span.  So the busiest source puts as few rows
+    into its group as any other.
     """
     at = F.lit(as_of).cast("timestamp")
-    gap_s = gap.total_seconds()
-    expected = F.broadcast(expected_sources(hosts, as_of, log_types))
-    events = (
+    width = F.lit(gap // _dt.timedelta(microseconds=1))
+    source = ["hostname", "log_type"]
+    expected = expected_sources(hosts, as_of, log_types)
+    micros = F.unix_micros("event_timestamp")
+    spans = (
         logs.where(F.col("log_type").isin(list(log_types)) & (F.col("event_timestamp") <= at))
-        .select("hostname", "log_type", "event_timestamp")
-        .join(expected, ["hostname", "log_type"], "left_semi")
+        .groupBy(*source, (micros - F.pmod(micros, width)).alias("span"))
+        .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+        .join(expected, source, "left_semi")
     )
-    instants = distinct_by_bucket(events, ["hostname", "log_type"], local_date(F.col("event_timestamp"), "UTC"))
-    prev = with_previous(
-        instants,
-        keys=["hostname", "log_type"],
-        order=["event_timestamp"],
-        bucket=None,
-        carry=["event_timestamp"],
-    )
-    inner = prev.where(F.col("has_prev")).select(
-        "hostname",
-        "log_type",
-        F.col("prev_event_timestamp").alias("silent_from"),
-        F.col("event_timestamp").alias("silent_until"),
+    following = F.lead("first", 1).over(Window.partitionBy(*source).orderBy("span"))
+    gaps = spans.select(*source, F.col("last").alias("silent_from"), F.coalesce(following, at).alias("silent_until")).where(
+        F.unix_micros("silent_until") - F.unix_micros("silent_from") > width
     )
-    tail = instants.groupBy("hostname", "log_type").agg(F.max("event_timestamp").alias("silent_from")).select(
-        "hostname", "log_type", "silent_from", at.alias("silent_until")
-    )
-    gaps = inner.unionByName(tail).withColumn("gap_seconds", seconds_between(F.col("silent_until"), F.col("silent_from")))
-    gaps = gaps.where(F.col("gap_seconds") > F.lit(gap_s))
-    never = expected.join(tail.select("hostname", "log_type"), ["hostname", "log_type"], "left_anti").select(
-        "hostname",
-        "log_type",
-        F.lit(None).cast("timestamp").alias("silent_from"),
-        at.alias("silent_until"),
-        F.lit(None).cast("double").alias("gap_seconds"),
+    never = expected.join(spans.select(*source).distinct(), source, "left_anti").select(
+        *source, F.lit(None).cast("timestamp").alias("silent_from"), at.alias("silent_until")
     )
-    return gaps.unionByName(never)
+    return gaps.unionByName(never).withColumn("gap_seconds", seconds_between(F.col("silent_until"), F.col("silent_from")))

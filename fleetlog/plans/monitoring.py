@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from fleetlog.operators import search as S
 from fleetlog.plans import defaults as D
 from fleetlog.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 # --- search ----------------------------------------------------------------------------------
 
 
@@ -74,12 +77,25 @@ def level_counts(spark: SparkSession, root: str) -> DataFrame:
     return M.level_counts(read_table(spark, root, "analytics_logs"))
 
 
+def _stored(rows: DataFrame, name: str, counted: Observation, what: str) -> DataFrame:
+    """Write the rows to the shared folder, log what was counted on the way, and read them back."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    _log.info("%s: %d %s", name, counted.get[what], what)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def load_metric_samples(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
-    """Scrape lines as samples; the number of rejected lines is observed as ``rejected_lines``."""
-    parsed = M.parse_scrapes(read_table(spark, root, "metric_scrapes"))
-    if observation is not None:
-        parsed = parsed.observe(observation, F.count_if(F.col("status") == "rejected").alias("rejected_lines"))
-    return parsed.where(F.col("status") == "sample").select("ts", "hostname", "job", "metric", "labels", "value")
+    """Scrape lines as a stored table of samples; the number of rejected lines is logged.
+
+    With an ``observation``, nothing is stored: it gets ``rejected_lines`` once the rows are used.
+    """
+    counted = observation or Observation()
+    parsed = M.parse_scrapes(read_table(spark, root, "metric_scrapes")).observe(
+        counted, F.count_if(F.col("status") == "rejected").alias("rejected_lines")
+    )
+    samples = parsed.where(F.col("status") == "sample").select("ts", "hostname", "job", "metric", "labels", "value")
+    return samples if observation else _stored(samples, "metric-samples", counted, "rejected_lines")
 
 
 def metric_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -191,11 +207,13 @@ def approx_distinct_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upper_filter_count(spark: SparkSession, root: str, observation: Observation | None = None) -> DataFrame:
-    """Upper-cased program names longer than five characters; the kept count is observed as ``kept``."""
-    out = Rp.upper_filter_count(read_table(spark, root, "raw_logs"), "program", 5)
-    if observation is not None:
-        out = out.observe(observation, F.count(F.lit(1)).alias("kept"))
-    return out
+    """Upper-cased program names longer than five characters, stored; the number kept is logged.
+
+    With an ``observation``, nothing is stored: it gets ``kept`` once the rows are used.
+    """
+    counted = observation or Observation()
+    names = Rp.upper_filter_count(read_table(spark, root, "raw_logs"), "program", 5).observe(counted, F.count("*").alias("kept"))
+    return names if observation else _stored(names, "program-names", counted, "kept")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the default

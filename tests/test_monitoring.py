@@ -80,6 +80,15 @@ def test_upper_filter_count_demo_and_observed_count(spark, medium):
     assert obs.get["kept"] == len(rows)
 
 
+def test_plain_calls_log_their_counts(spark, small, caplog):
+    with caplog.at_level("INFO", "fleetlog"):
+        kept = monitoring.upper_filter_count(spark, small).count()
+        samples = monitoring.load_metric_samples(spark, small)
+    rejected = monitoring.metric_rejects(spark, small).agg({"rejected_lines": "sum"}).first()[0]
+    assert [r.getMessage() for r in caplog.records] == [f"program-names: {kept} kept", f"metric-samples: {rejected} rejected_lines"]
+    assert samples.count() == monitor.load_metric_samples(read_table(spark, small, "metric_scrapes")).count()
+
+
 def test_validate_day_gate_names_tables(spark, medium):
     with pytest.raises(reconcile.ValidationFailed) as e:
         daily.validate_day(spark, medium, dt="20260421", fail=True)
