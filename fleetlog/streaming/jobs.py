@@ -225,7 +225,6 @@ REPLAY_COLUMNS = "topic string, partition int, offset bigint, broker_ts timestam
 
 
 REPLAY_STATE = "t_us array<bigint>, topic array<string>, partition array<int>, offset array<bigint>"
-_NULL = "\u0000null"
 
 
 def _first_within(horizon_s: float):
@@ -252,7 +251,7 @@ def _first_within(horizon_s: float):
         while i < len(times):
             keep.append(i)
             i = int(np.searchsorted(times, times[i] + step, side="right"))
-        yield firsts.iloc[keep].assign(value=None if key[0] == _NULL else key[0])[["topic", "partition", "offset", "t_us", "value"]]
+        yield firsts.iloc[keep].assign(value=key[0])[["topic", "partition", "offset", "t_us", "value"]]
 
     return fn
 
@@ -262,10 +261,9 @@ def replay_dedup(records: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hour
 
     Keyed by value, without a watermark: a record counts however late it arrives.
     """
-    keyed = records.withColumn("key", F.coalesce(F.col("value"), F.lit(_NULL))).withColumn("t_us", F.unix_micros("broker_ts"))
     kept = (
-        keyed.select("key", "t_us", "topic", "partition", "offset")
-        .groupBy("key")
+        records.select("value", F.unix_micros("broker_ts").alias("t_us"), "topic", "partition", "offset")
+        .groupBy("value")
         .applyInPandasWithState(
             _first_within(horizon.total_seconds()),
             "topic string, partition int, offset bigint, t_us bigint, value string",
@@ -280,7 +278,7 @@ def replay_dedup(records: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hour
 def read_replayed(spark: SparkSession, sink: str) -> DataFrame:
     """The kept records that each value's latest batch wrote."""
     rows = spark.read.schema(f"{REPLAY_COLUMNS}, batch_id bigint").parquet(sink)
-    rows = rows.withColumn("key", F.coalesce(F.col("value"), F.lit(_NULL)))
+    rows = rows.withColumn("key", F.struct("value"))  # nulls are equal inside a struct
     latest = rows.groupBy("key").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, ["key", "batch_id"], "left_semi").select("topic", "partition", "offset", "broker_ts", "value")
 

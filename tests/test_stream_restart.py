@@ -79,7 +79,8 @@ def test_replay_dedup_keeps_late_values(spark):
         _write(spark, spark.createDataFrame(rows, jobs.REPLAY_COLUMNS), folder, f"{k}.parquet")
         stream = _stream(spark, folder, jobs.REPLAY_COLUMNS)
         sinks.run_to_end(sinks.start_keyed(jobs.replay_dedup(stream), sink, ckpt, "append"))
-    assert sorted(r.offset for r in jobs.read_replayed(spark, sink).collect()) == [0, 2, 3, 4, 5]
+    got = sorted((r.offset, r.value) for r in jobs.read_replayed(spark, sink).collect())
+    assert got == [(0, "a"), (2, None), (3, "a"), (4, "late"), (5, "b")]
 
 
 def test_replay_dedup_equals_greedy_rule(spark, medium):
