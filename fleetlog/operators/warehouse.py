@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlog.config import (
     PARTITIONED_RECORD_SCHEMA,
@@ -113,6 +113,11 @@ class Warehouse:
         self._register(self.origins_name, [StructField("folder", StringType())])
         return self
 
+    def add_table(self, name: str, schema: StructType) -> str:
+        """Register a further day-partitioned table, whose last column is ``dt``; returns its full name."""
+        self._register(f"{self.db}.{check_table_name(name)}", schema.fields)
+        return f"{self.db}.{name}"
+
     def _register(self, name: str, fields: Sequence[StructField], kind: str = "parquet") -> None:
         if self.spark.catalog.tableExists(name):
             return
@@ -272,13 +277,13 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def expire(self, table: str, cut: _dt.datetime) -> None:
-        """Remove the rows of a day-partitioned table whose ``event_timestamp`` is before ``cut``.
+    def expire(self, table: str, cut: _dt.datetime, time: str = "event_timestamp") -> None:
+        """Remove the rows of a day-partitioned table whose ``time`` is before ``cut``.
 
         Days that are wholly older are dropped, days that also hold later rows are rewritten, and
         all others stay untouched.  Deciding takes one row per day, never the rows themselves.
         """
-        old = F.coalesce(F.col("event_timestamp") < F.lit(cut), F.lit(False))
+        old = F.coalesce(F.col(time) < F.lit(cut), F.lit(False))
         days = self.spark.table(table).groupBy("dt").agg(F.count_if(old).alias("old"), F.count_if(~old).alias("kept"))
         found = days.where("old > 0").collect()
         shared = [r["dt"] for r in found if r["kept"]]
