@@ -119,12 +119,17 @@ def ssh_guessing_attacks(auth: DataFrame, gap: _dt.timedelta = _dt.timedelta(min
     )
 
 
+def masked_message(message: Column) -> Column:
+    """The message's words joined by single spaces, with ``<*>`` for every word that contains a digit."""
+    # Tried only where a word begins, so a long word without digits is read once.
+    masked = F.regexp_replace(F.coalesce(message, F.lit("")), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+
+
 def message_patterns(logs: DataFrame) -> DataFrame:
     """Messages with every word that contains a digit masked: how many, on how many hosts, since when."""
-    # Tried only where a word begins, so a long word without digits is read once.
-    masked = F.regexp_replace(F.coalesce("message", F.lit("")), r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
     per_host = logs.groupBy(
-        "log_type", "program", F.trim(F.regexp_replace(masked, r"\s+", " ")).alias("pattern"), "hostname"
+        "log_type", "program", masked_message(F.col("message")).alias("pattern"), "hostname"
     ).agg(F.count(F.lit(1)).alias("n"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
     return per_host.groupBy("log_type", "program", "pattern").agg(
         F.sum("n").alias("records"),

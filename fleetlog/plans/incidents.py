@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlog.operators import incidents as I
+from fleetlog.operators import precursors, templates
 from fleetlog.sources.tables import read_table
 
 
@@ -27,6 +28,16 @@ def message_patterns(spark: SparkSession, root: str) -> DataFrame:
     return I.message_patterns(read_table(spark, root, "raw_logs"))
 
 
+def learn_message_templates(spark: SparkSession, root: str, spread: int = 5) -> DataFrame:
+    """Log messages condensed into templates, with the varying words learned from the messages."""
+    return templates.learn_message_templates(read_table(spark, root, "raw_logs"), spread)
+
+
+def outage_precursors(spark: SparkSession, root: str, longest: int = 3, least: float = 0.01) -> DataFrame:
+    """Sequences of warnings and errors that are more common on the day before an outage."""
+    return precursors.outage_precursors(read_table(spark, root, "service_checks"), read_table(spark, root, "raw_logs"), longest, least)
+
+
 def outage_log_context(spark: SparkSession, root: str, lead: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
     """Errors around every service outage."""
     return I.outage_log_context(read_table(spark, root, "service_checks"), read_table(spark, root, "raw_logs"), lead)
@@ -122,3 +133,27 @@ SELECT d.topic, strftime(day, '%Y%m%d'), records, received, CAST(3 * sum(bytes)
 FROM d JOIN r ON r.topic = d.topic AND moment >= day + INTERVAL 1 DAY - INTERVAL 72 HOUR AND moment < day + INTERVAL 1 DAY
 GROUP BY d.topic, day, records, received
 """
+
+OUTAGE_PRECURSORS_SQL = """
+WITH o AS (
+  SELECT hostname, service, ts, bool_and(coalesce(state = 'active', false)) AS up FROM service_checks GROUP BY ALL
+), p AS (SELECT *, coalesce(lag(up) OVER (PARTITION BY hostname, service ORDER BY ts), true) AS was_up FROM o),
+e AS (SELECT DISTINCT hostname, CAST(timezone('UTC', ts) + INTERVAL 9 HOUR AS DATE) - 1 AS day FROM p WHERE NOT up AND was_up),
+w AS (
+  SELECT DISTINCT hostname, CAST(timezone('UTC', event_timestamp) + INTERVAL 9 HOUR AS DATE) AS day, event_timestamp AS moment,
+         array_to_string(list_transform(list_filter(regexp_split_to_array(message, '[\\x20\\x09-\\x0D]+'), lambda x: x <> ''),
+                                        lambda x: CASE WHEN regexp_matches(x, '[0-9]') THEN '<*>' ELSE x END), ' ') AS pattern
+  FROM raw_logs WHERE severity BETWEEN 0 AND 4
+), s AS (
+  SELECT hostname, day, pattern AS sequence FROM w
+  UNION SELECT a.hostname, a.day, a.pattern || chr(10) || b.pattern
+  FROM w a JOIN w b ON a.hostname = b.hostname AND a.day = b.day AND a.moment < b.moment
+  UNION SELECT a.hostname, a.day, a.pattern || chr(10) || b.pattern || chr(10) || c.pattern
+  FROM w a JOIN w b ON a.hostname = b.hostname AND a.day = b.day AND a.moment < b.moment
+           JOIN w c ON a.hostname = c.hostname AND a.day = c.day AND b.moment < c.moment
+), d AS (SELECT DISTINCT hostname, day, (hostname, day) IN (SELECT (hostname, day) FROM e) AS eve FROM w),
+n AS (SELECT count_if(eve) AS eves, count_if(NOT eve) AS others FROM d),
+c AS (SELECT sequence, count_if(eve) AS eves, count_if(NOT eve) AS others FROM s JOIN d USING (hostname, day) GROUP BY sequence)
+SELECT sequence, CAST(c.eves AS BIGINT), CAST(c.others AS BIGINT), c.eves / n.eves, CASE WHEN n.others = 0 THEN 0 ELSE c.others / n.others END
+FROM c, n WHERE c.eves > 0 AND c.eves >= 0.01 * n.eves AND (n.others = 0 OR c.eves * n.others > c.others * n.eves)
+"""
