@@ -41,6 +41,27 @@ def test_elements_without_end_tags():
     assert main_text(f"<ul><li class='ad'>Buy<li>{LONG}<ul><li>{LONG}</ul>{LONG}</ul>") == "\n".join([LONG] * 3)
 
 
+def test_wrappers_named_after_what_they_hold_keep_their_text():
+    links = "<div class='sidebar'><a href='/a'>Home</a> <a href='/b'>About</a></div>"
+    for name in ("content with-sidebar", "layout has-sidebar", "no-ads page", "search-layout", "withSidebar", "page banner"):
+        assert main_text(f"<div class='{name}'>{links}<p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>") == f"{LONG}\nShort.\n{LONG}"
+    for name in ("comments", "ad", "cookie-notice"):
+        assert main_text(f"<p>{LONG}</p><div class='{name}'><p>{LONG}</p><p>{LONG}</p></div>") == LONG
+
+
+def test_topics_in_an_article_are_no_furniture():
+    links = "".join(f"<li><a href='/{i}'>Another story {i} that may please you</a>" for i in range(9))
+    page = f"<article><p>{LONG}</p><p>{LONG}</p><section id='related-work'><h2 id='share'>Earlier</h2><p>{LONG}</p></section><p id='search'>Short.</p>{{}}</article>"
+    want = f"{LONG}\n{LONG}\nEarlier\n{LONG}\nShort."
+    for more in ("", f"<section id='related'><ul>{links}</ul></section>", f"<div class='related'>{LONG}</div>", f"<section id='comments'>{LONG}</section>"):
+        assert main_text(page.format(more)) == want
+
+
+def test_menu_of_long_links_on_an_unmarked_page():
+    menu = "".join(f"<div><a href='/{i}'>{LONG}</a></div>" for i in range(20))
+    assert main_text(f"{menu}<h1>Rain</h1><p>{LONG}</p><p>See <a href='/x'>this</a>.</p><p>{LONG}</p>{menu}") == f"Rain\n{LONG}\nSee this.\n{LONG}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain text"), (5, "u", "<article><p>cut off &am"), (None, "u", "<b>x"),
             (6, "u", "<nav>menu<article>text</article>"), (7, "u", "<p>" + "word " * 50000 + "</p>"), (4, "u", "plain text"), (8, "u", "<div>" * 5000 + "deep")]
