@@ -24,23 +24,26 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 # A name with what sets its value off, the words that make the value a likely credential, and the value.
 _NAMED = re.compile(r"""(?a)(?<![\w-])([\w-]++)["']?\s{0,9}(?:[:=]{1,2}|\b[iI][sS]\b)\s{0,9}["']?""")
-_CONTEXT = re.compile(
-    r"(?ai)pass(?:word|phrase|code|wd)?|pwd|secret|token|credential|auth|login|pin|(?:api|access|private|client)[_\x20-]?key"
-)
+_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_CREDENTIAL = re.compile(r"(?:[a-z]*(?:password|passphrase|passcode|passwd|pwd|secret|token|credential|(?:api|access|private|client)key)|pass|auth|login|pin)s?")
+_KEYS = frozenset("api access private client".split())
 _VALUE = re.compile(r"""[^\s"']{6,}""")
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "auth", "login", "pin", "key")
+# Web addresses without a user, a query or a fragment, and mail addresses: what they say is public.
+_ADDRESS = re.compile(r"(?i:[a-z][a-z0-9+.-]*://[^\s?#@]+|(?:mailto:)?[\w.+-]+@[\w-]+(?:\.[\w-]+)+)")
 
 _DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0\d|1[0-2])[-/._]?[0-3]\d|[0-3]\d[-/._]?(?:0\d|1[0-2])[-/._]?(?:19|20)\d\d|(?:19|20)\d\d")
 _WALKS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "1qaz2wsx3edc4rfv5tgb6yhn7ujm8ik,9ol.0p;/")
 _WALKS += tuple(w[::-1] for w in _WALKS)
+_SYLLABLE = re.compile(r"[b-df-hj-np-tv-z]{1,2}[aeiouy]{1,2}[b-df-hj-np-tv-z]?")  # in names and words that the corpus has once
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the guesses that the cheapest way to build ``value`` takes.
 
-    Dynamic programming over segmentations into words (by rank), dates, repeated characters,
-    keyboard walks and single characters tried by brute force.
+    Dynamic programming over segmentations into words (by rank), syllables, dates, repeated
+    characters, keyboard walks and single characters tried by brute force.
     """
     low = value.lower()
     dates = {m.span() for m in (_DATE.match(value, k) for k in range(len(value))) if m}
@@ -58,23 +61,37 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
                 cost = min(cost, math.log10(95 * len(part)))
             if len(part) > 3 and any(part in w for w in _WALKS):
                 cost = min(cost, math.log10(94 * len(part)))
+            if end - start < 6 and value[start + 1 : end].islower() and _SYLLABLE.fullmatch(part):
+                cost = min(cost, 2.0)
             if (start, end) in dates:
                 cost = min(cost, 2.1 if end - start == 4 else 4.6)
             best[end] = min(best[end], best[start] + cost + 0.3)
     return best[-1]
 
 
+def _names_credential(text: str, start: int, end: int) -> bool:
+    """Whether a part of the name there, split at capitals and signs, is a credential word.
+
+    "api key" and the like may begin in the word before the name.
+    """
+    parts = [p.lower() for p in _PARTS.findall(text, start, end)]
+    if any(map(_CREDENTIAL.fullmatch, parts)):
+        return True
+    if parts and parts[0] == "key" and text[start - 1 : start] == " ":
+        parts = [text[max(0, start - 20) : start - 1].lower().rpartition(" ")[2], *parts]
+    return any(b in ("key", "keys") and a in _KEYS for a, b in zip(parts, parts[1:]))
+
+
 def _values(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every value after a credential word, but for values inside others."""
     end = 0
     for m in _NAMED.finditer(text):
         a = m.end()
-        # "api key" and the like may begin in the word before the name
-        if a >= end and any(k.end() > m.start() for k in _CONTEXT.finditer(text, max(0, m.start() - 8), m.end(1))):
+        if a >= end and _names_credential(text, m.start(1), m.end(1)):
             if value := _VALUE.match(text, a):
                 end = value.end()
                 b = a + len(value[0].rstrip(".,;:!?)]}>"))
-                if b - a >= 6:
+                if b - a >= 6 and not _ADDRESS.fullmatch(text, a, b):
                     yield a, b
 
 
@@ -158,6 +175,9 @@ def find_secrets(docs: DataFrame, least: float = 10.0) -> DataFrame:
     characters.  The words are all that the corpus has twice or more, joined with the few
     values in question, so ordinary words after "the password is" cost little in any language.
 
+    Names are read part by part, so "author" and "shipping" are no credential words.  Plain web and
+    mail addresses are no credentials.
+
     Returns ``doc_id`` and ``spans``, an array of ``start``, ``end`` (characters, end exclusive) and
     ``kind``, sorted by start, then as listed above.  A null text has no spans; rows are
     independent of one another but for the word ranks; an empty table gives an empty result.

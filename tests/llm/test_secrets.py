@@ -65,3 +65,17 @@ def test_cheapest_segmentation():
 
 def test_empty_table(documents):
     assert find_secrets(documents([])).collect() == []
+
+
+def test_names_are_read_part_by_part(spark):
+    """Every value is made up for the test."""
+    quiet = [
+        "opinion: https://example.org/reviews/2026-04-x9", "author: Konstantinopoulos", "shipping: 2x4m-ABX-99817/EU", "login: bartholomew",
+        "secretary: Qx7vR2mKp9Lw", "monkey: Qx7vR2mKp9Lw", "token: https://example.org/docs/Qx7vR2mKp9Lw", "auth: someone.else@example.org",
+    ]
+    loud = [f"{name}: Qx7$vR2mKp9Lw" for name in ("auth", "PIN", "dbPassword", "DB_PASS", "my-api-key", "APIKey", "access key", "the private key", "userPwd")]
+    loud += ["token: https://joe:Qx7vR2mKp9Lw@example.org/"]
+    docs = spark.createDataFrame(list(enumerate(quiet + loud)), "doc_id long, text string")
+    found = {r.doc_id: [docs_text[s.start : s.end] for s in r.spans if s.kind == "guess"] for r in find_secrets(docs).collect() for docs_text in [(quiet + loud)[r.doc_id]]}
+    assert [found[k] for k in range(len(quiet))] == [[]] * len(quiet)
+    assert [found[k] for k in range(len(quiet), len(found))] == [[text.split(": ")[1]] for text in loud]
