@@ -11,6 +11,7 @@ import datetime as _dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -223,35 +224,56 @@ def stream_silent_sources(spark: SparkSession, root: str, gap: _dt.timedelta = _
 
 REPLAY_COLUMNS = "topic string, partition int, offset bigint, broker_ts timestamp, value string"
 
+# Values share this many parts; the state of a part is one compressed table.
+REPLAY_PARTS = 1024
+REPLAY_STATE = "firsts binary"
+_REPLAY_ORDER = ["t_us", "topic", "partition", "offset"]
 
-REPLAY_STATE = "t_us array<bigint>, topic array<string>, partition array<int>, offset array<bigint>"
+
+def _firsts(records: pd.DataFrame) -> pd.DataFrame:
+    """The first record of each value and instant, sorted by ``code``, the value's number, and time."""
+    return records.sort_values(["code", *_REPLAY_ORDER]).drop_duplicates(["code", "t_us"])
+
+
+def _packed(records: pd.DataFrame) -> bytes:
+    table = pa.table({"value": pa.array(records["value"], pa.string(), from_pandas=True)} | {c: records[c] for c in _REPLAY_ORDER})
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
 
 
 def _first_within(horizon_s: float):
-    """Per value: keep a record unless a kept record with that value is at most ``horizon`` older.
+    """Per part of the values: keep a record unless a kept one with its value is at most ``horizon`` older.
 
     Times are epoch microseconds (``t_us``), so neither ordering nor state depends on the
-    session time zone.  State is the value's first record of each instant.  A late record may
+    session time zone.  State is each value's first record of each instant.  A late record may
     change which later ones stay, so every batch with a value writes all its kept records
     anew; readers take the latest.
     """
     step = int(horizon_s * 1_000_000)
-    order = ["t_us", "topic", "partition", "offset"]
+
+    def numbered(records):
+        return records.assign(code=pd.factorize(records["value"], use_na_sentinel=False)[0])
 
     def fn(key, pdfs, state):
-        firsts = pd.DataFrame(dict(zip(order, map(list, state.get)))) if state.exists else None
-        for pdf in pdfs:
-            firsts = pd.concat([firsts, pdf[order]], ignore_index=True) if firsts is not None else pdf[order]
-            firsts = firsts.sort_values(order, kind="mergesort").drop_duplicates("t_us")
-        state.update(tuple(firsts[c].tolist() for c in order))
+        new = pd.concat([_firsts(numbered(pdf)) for pdf in pdfs], ignore_index=True)
+        old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else new.iloc[:0]
+        firsts = numbered(pd.concat([new, old], ignore_index=True) if len(old) else new)
+        touched = firsts["code"].to_numpy()[: len(new)].max() + 1  # values are numbered as they come, new ones first
+        firsts = _firsts(firsts)
+        state.update((_packed(firsts),))
+        code, times = firsts["code"].to_numpy(), firsts["t_us"].to_numpy()
+        ends = np.searchsorted(code, np.arange(touched), side="right")
+        starts = np.r_[0, ends[:-1]]
+        keep = starts.tolist()
         # Jump from kept record to kept record: the next one is the first more than the horizon later.
-        times = firsts["t_us"].to_numpy(dtype="int64")
-        keep = []
-        i = 0
-        while i < len(times):
-            keep.append(i)
-            i = int(np.searchsorted(times, times[i] + step, side="right"))
-        yield firsts.iloc[keep].assign(value=key[0])[["topic", "partition", "offset", "t_us", "value"]]
+        several = ends - starts > 1
+        for start, end in zip(starts[several].tolist(), ends[several].tolist()):
+            at = start
+            while (at := start + int(np.searchsorted(times[start:end], times[at] + step, side="right"))) < end:
+                keep.append(at)
+        yield firsts.iloc[keep][["topic", "partition", "offset", "t_us", "value"]]
 
     return fn
 
@@ -259,11 +281,13 @@ def _first_within(horizon_s: float):
 def replay_dedup(records: DataFrame, horizon: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
     """Drop a record when a kept record with the same value is at most ``horizon`` older.
 
-    Keyed by value, without a watermark: a record counts however late it arrives.
+    There is no watermark: a record counts however late it arrives.  Most values occur once, so
+    many of them share a group, and the work grows with the records, not with calls per value.
     """
+    part = F.pmod(F.xxhash64("value"), F.lit(REPLAY_PARTS)).alias("part")
     kept = (
-        records.select("value", F.unix_micros("broker_ts").alias("t_us"), "topic", "partition", "offset")
-        .groupBy("value")
+        records.select(part, "value", F.unix_micros("broker_ts").alias("t_us"), "topic", "partition", "offset")
+        .groupBy("part")
         .applyInPandasWithState(
             _first_within(horizon.total_seconds()),
             "topic string, partition int, offset bigint, t_us bigint, value string",

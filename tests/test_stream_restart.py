@@ -99,6 +99,18 @@ def test_replay_dedup_equals_greedy_rule(spark, medium):
     assert got == kept
 
 
+def test_replay_dedup_groups_many_values(spark):
+    """State has a bounded number of groups, however many values there are."""
+    folder = tempfile.mkdtemp(prefix="fleetlog-restart-")
+    rows = spark.range(5000).selectExpr("'t' topic", "0 partition", "id offset", "timestamp_seconds(id) broker_ts", "string(id % 4000) value")
+    _write(spark, rows, folder, "0.parquet")
+    sink, ckpt = fresh_dir(spark, "restart-sink"), fresh_dir(spark, "restart-ckpt")
+    query = sinks.start_keyed(jobs.replay_dedup(_stream(spark, folder, jobs.REPLAY_COLUMNS)), sink, ckpt, "append")
+    sinks.run_to_end(query)
+    assert sorted(r.offset for r in jobs.read_replayed(spark, sink).collect()) == list(range(4000))
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= jobs.REPLAY_PARTS
+
+
 def test_silences_survive_restart_and_late_rows(spark):
     folder = tempfile.mkdtemp(prefix="fleetlog-restart-")
     schema = "hostname string, log_type string, event_timestamp timestamp"
