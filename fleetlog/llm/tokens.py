@@ -21,9 +21,10 @@ from fleetlog.llm.spans import pieces
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Bytes of text whose words are merged together, and words a worker remembers.
-TOGETHER_BYTES = 4_000_000
-REMEMBERED = 500_000
+# Bytes of text whose words are merged together, and words a worker remembers.  Both bound a
+# worker's memory; an executor has two workers for each core, one that encodes and one that decodes.
+TOGETHER_BYTES = 1_000_000
+REMEMBERED = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -243,9 +244,9 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """``encoded`` with ``text`` decoded from packed ``ids``; null ids give an empty text."""
     path = vocabulary(path)
 
-    @F.pandas_udf("string")
-    def text(ids):
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
         bpe = tokenizer(path)
-        return ids.map(lambda x: bpe.decode(x or b""))
+        return pa.array((bpe.decode(x.as_py() or b"") for x in ids), pa.string())  # ids one by one, not all as objects
 
     return encoded.withColumn("text", text("ids"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer as Library
 
-from fleetlog.llm.tokens import decode_ids, encode_texts, vocabulary
+from fleetlog.llm.tokens import Tokenizer, decode_ids, encode_texts, vocabulary
 
 
 def made_up(n):
@@ -32,3 +32,12 @@ def test_equals_library_and_decodes_back(documents):
 
 def test_empty_table(documents):
     assert decode_ids(encode_texts(documents([]))).collect() == []
+
+
+def test_remembers_a_bounded_number_of_words():
+    """A worker's memory doesn't grow with the different words that it meets."""
+    bpe = Tokenizer(vocabulary())
+    for first in range(0, 300_000, 100_000):
+        text = " ".join(map(str, range(first, first + 100_000)))
+        assert bpe.decode(bpe.encode([text])[0]) == text
+    assert len(bpe.known) <= 200_000
