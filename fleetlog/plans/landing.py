@@ -1,8 +1,9 @@
 """Consume the log topics, parse every record and land staging, raw tables and rejects.
 
-Batch and streaming share the parsing; the streaming job runs one query per sink, each
-with its own checkpoint, over Spark's file sink, whose commit log makes every sink
-exactly-once across restarts.
+Batch and streaming share the parsing, and both parse once, into a columnar copy that the
+other tables are split from.  The streaming job runs one query per sink, each with its own
+checkpoint, over Spark's file sink, whose commit log makes every sink exactly-once across
+restarts, the copy included.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.config import PARTITIONED_RECORD_SCHEMA, RAW_PREFIX, RECORD_COLUMNS, fresh_dir
+from fleetlog.config import PARTITIONED_RECORD_SCHEMA, RAW_PREFIX, RECORD_COLUMNS, fresh_dir, make_dir
 from fleetlog.functions import envelope
 from fleetlog.operators import normalize as N
 from fleetlog.operators import warehouse as W
@@ -22,14 +23,13 @@ from fleetlog.streaming.jobs import read_table_stream
 REJECT_COLUMNS = ("topic", "partition", "offset", "value", "reject_reason")
 
 
-def landing_frames(records: DataFrame):
-    """``(staging, records, rejects)`` frames for one set of topic records.
+def landing_frames(records: DataFrame, parsed: DataFrame):
+    """``(staging, records, rejects)`` frames for topic records and what ``parse_records`` made of them.
 
     staging holds (log_type, timestamp) of every decodable record on the log topics,
     parse rejects included under their collection time; records are the parsed rows
     with dt; rejects keep the original value and the reason, envelope rejects included.
     """
-    parsed = N.parse_records(records)
     staging = parsed.select("log_type", "timestamp")
     good = N.records_of(parsed)
     reason = envelope.decode_columns(F.col("value"))["reject_reason"]
@@ -79,8 +79,12 @@ def consume_and_land(spark: SparkSession, root: str, tables=D.TABLES) -> DataFra
 
 
 def start_landing(records: DataFrame, root: str, checkpoints: str, tables=D.TABLES, available_now: bool = True):
-    """Start one streaming query per sink: staging, each raw table, rejects."""
-    staging, good, rejects = landing_frames(records)
+    """Start one streaming query per sink: parsed records, staging, each raw table, rejects.
+
+    All but the first read the parsed records, by log type, as these arrive.  With ``available_now``
+    they start when all records are parsed.
+    """
+    spark = records.sparkSession
     queries = []
 
     def start(df: DataFrame, path: str, name: str, fmt: str = "parquet", partition: str | None = None):
@@ -92,6 +96,12 @@ def start_landing(records: DataFrame, root: str, checkpoints: str, tables=D.TABL
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         queries.append(w.start())
 
+    parsed, copy = N.parse_records(records), f"{root}/parsed"
+    make_dir(spark, copy)  # a stream's folder has to exist
+    start(parsed, copy, "parsed", partition="log_type")
+    if available_now:
+        sinks.run_to_end(queries[0])
+    staging, good, rejects = landing_frames(records, spark.readStream.schema(parsed.schema).parquet(copy))
     start(staging, f"{root}/staging", "staging")
     for t in tables:
         start(good.where(F.col("log_type") == t).select(*RECORD_COLUMNS, "dt"), f"{root}/raw/{RAW_PREFIX}{t}", RAW_PREFIX + t, "json", "dt")

@@ -67,6 +67,20 @@ def test_replay_dedup_keeps_first_per_horizon(spark, medium):
     assert close.count() == 0
 
 
+def test_landing_parses_records_once(spark, small):
+    """One query parses the topic records and one looks for broken envelopes; the others read the parsed copy."""
+    from fleetlog.config import fresh_dir
+    from fleetlog.plans import landing
+    from fleetlog.streaming import sinks
+
+    target = fresh_dir(spark, "landing")
+    queries = landing.start_landing(jobs.read_table_stream(spark, small, "topic_records"), target, fresh_dir(spark, "checkpoint"))
+    for query in queries:
+        sinks.run_to_end(query)
+    assert sum(any(small in s.description for p in q.recentProgress for s in p.sources) for q in queries) == 2
+    assert spark.read.parquet(f"{target}/staging").count() == spark.read.parquet(f"{target}/parsed").count() > 0
+
+
 def test_detect_silent_sources_matches_plain_window(spark, medium):
     """The day-bucketed previous-row search equals a plain window over each source."""
     from pyspark.sql import Window
